@@ -100,39 +100,41 @@ def order_economics(orders: DataFrame, lines: DataFrame, settings: DataFrame) ->
     )
 
 
-def order_profit(orders: DataFrame, lines: DataFrame, settings: DataFrame) -> DataFrame:
-    """Per-order profit as the order list shows it: the fallback fee always
-    (recorded fees ignored), no ad or overhead cost."""
-    rolled = line_rollup(lines)
+def order_profit_rows(orders: DataFrame, rolled: DataFrame, settings: DataFrame) -> DataFrame:
+    """Order-list economics from orders and their line rollup: revenue, cogs,
+    units, item_count, shipping, fallback fee, tax, profit and loss."""
     s = settings.select("store_id", "shipping_mode", "shipping_value", "fee_rate")
     o = orders.select("order_id", "store_id", net_revenue().alias("revenue"), F.col("total_tax").alias("tax"))
-    out = (
-        _with_rules(o.join(rolled, "order_id", "left").join(s, "store_id", "left"))
-        .select(
-            "order_id",
-            "store_id",
-            F.col("revenue").cast("double").alias("revenue"),
-            F.coalesce("cogs", F.lit(0).cast("decimal(22,2)")).cast("double").alias("cogs"),
-            shipping_expr().alias("shipping"),
-            (F.col("revenue") * F.col("fee_rate")).cast("double").alias("fee"),
-            F.col("tax").cast("double").alias("tax"),
-            # exact decimal profit, cast once
-            (
-                F.col("revenue")
-                - F.coalesce("cogs", F.lit(0).cast("decimal(22,2)"))
-                - F.col("tax")
-                - F.col("revenue") * F.col("fee_rate")
-                - F.when(F.col("shipping_mode") == "flat", F.col("shipping_value"))
-                .when(F.col("shipping_mode") == "percent", F.col("revenue") * F.col("shipping_value"))
-                .otherwise(F.lit(0).cast("decimal(12,4)"))
-            )
-            .cast("double")
-            .alias("profit"),
-        )
+    zero_cogs = F.lit(0).cast("decimal(22,2)")
+    shipping_dec = (
+        F.when(F.col("shipping_mode") == "flat", F.col("shipping_value"))
+        .when(F.col("shipping_mode") == "percent", F.col("revenue") * F.col("shipping_value"))
+        .otherwise(F.lit(0).cast("decimal(12,4)"))
+    )
+    profit = F.col("revenue") - F.coalesce("cogs", zero_cogs) - F.col("tax") - F.col("revenue") * F.col("fee_rate") - shipping_dec
+    out = _with_rules(o.join(rolled, "order_id", "left").join(s, "store_id", "left")).select(
+        "order_id",
+        "store_id",
+        F.col("revenue").cast("double").alias("revenue"),
+        F.coalesce("cogs", zero_cogs).cast("double").alias("cogs"),
+        F.coalesce("units", F.lit(0).cast("bigint")).alias("units"),
+        F.coalesce("item_count", F.lit(0).cast("bigint")).alias("item_count"),
+        shipping_expr().alias("shipping"),
+        (F.col("revenue") * F.col("fee_rate")).cast("double").alias("fee"),
+        F.col("tax").cast("double").alias("tax"),
+        profit.cast("double").alias("profit"),
     )
     return out.withColumn("loss", F.col("profit") < 0)
 
 
+def order_profit(orders: DataFrame, lines: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per-order profit as the order list shows it: the fallback fee always
+    (recorded fees ignored), no ad or overhead cost."""
+    return order_profit_rows(orders, line_rollup(lines), settings).select(
+        "order_id", "store_id", "revenue", "cogs", "shipping", "fee", "tax", "profit", "loss"
+    )
+
+
 def classify_status(status="financial_status") -> tuple[F.Column, F.Column]:
     """Badge class and label of a raw status (compared exactly): the five
     known statuses get their label, any other non-empty text shows as it is,

@@ -33,3 +33,48 @@ class TableSet:
         if name.startswith("_"):
             raise AttributeError(name)
         return self[name]
+
+
+# ---- typed load with quarantine --------------------------------------------------------------
+
+ORDER_MONEY = ("total", "subtotal", "total_discounts", "total_tax", "transaction_fee", "refunded_amount")
+
+
+def split_shop_orders(orders: DataFrame, shops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply the stored-orders defaults (null money 0, null currency GBP), derive
+    order_date, and set aside rows that break the table's keys: a null
+    order_id, an order_id that occurs more than once (every copy), or a null or
+    unknown store_id.  Returns (typed rows, quarantined rows with ``reason``)."""
+    from pyspark.sql import functions as F
+
+    from profitloom.functions.columns import order_date
+    from profitloom.schemas import ORDER_COLUMNS
+
+    dup = orders.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_copies"))
+    known = shops.select("store_id", F.lit(True).alias("_known")).dropDuplicates(["store_id"])
+    o = orders.join(dup, "order_id", "left").join(known, "store_id", "left")
+    reason = (
+        F.when(F.col("order_id").isNull(), "null_order_id")
+        .when(F.col("_copies") > 1, "duplicate_order_id")
+        .when(F.col("store_id").isNull(), "null_store_id")
+        .when(F.col("_known").isNull(), "unknown_store_id")
+    )
+    o = o.withColumn("reason", reason)
+    typed = o.withColumns(
+        {
+            **{c: F.coalesce(F.col(c), F.lit(0).cast("decimal(12,2)")) for c in ORDER_MONEY},
+            "currency": F.coalesce("currency", F.lit("GBP")),
+            "order_date": order_date(),
+        }
+    )
+    columns = [*ORDER_COLUMNS[:5], "order_date", *ORDER_COLUMNS[5:]]
+    clean = typed.filter(F.col("reason").isNull()).select(*columns)
+    quarantined = typed.filter(F.col("reason").isNotNull()).select(*columns, "reason")
+    return clean, quarantined
+
+
+def write_split(clean: DataFrame, quarantined: DataFrame, out_dir: str, name: str = "shop_orders") -> None:
+    """Write the typed table and its quarantine as new snapshots."""
+    base = out_dir.rstrip("/")
+    quarantined.write.mode("errorifexists").parquet(f"{base}/{name}_quarantine.parquet")
+    clean.write.mode("errorifexists").parquet(f"{base}/{name}.parquet")
