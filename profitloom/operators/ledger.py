@@ -139,12 +139,11 @@ def range_totals(ranges: DataFrame, ledger: DataFrame, settings: DataFrame, keys
 
     The range is expanded to its days and equi-joined on (store_id, date); the
     per-day overhead comes from the calendar, so idle days still cost."""
-    keys = list(keys)
+    keys = [*keys, "store_id", "date_from", "date_to"]
     monthly = settings.select("store_id", "monthly_operational")
     r = ranges.join(monthly, "store_id")
     days = r.select(
         *keys,
-        "store_id",
         "monthly_operational",
         F.explode(F.sequence("date_from", F.greatest("date_from", "date_to"))).alias("date"),
     )
@@ -183,10 +182,7 @@ DASHBOARD_COLUMNS = [
 
 def store_dashboard(periods: DataFrame, ledger: DataFrame, settings: DataFrame) -> DataFrame:
     """Real profit and loss per request over its resolved range."""
-    totals = request_totals(periods, ledger, settings)
-    return periods.select("request_id", "store_id", "date_from", "date_to").join(totals, "request_id").select(
-        *DASHBOARD_COLUMNS
-    )
+    return request_totals(periods, ledger, settings).select(*DASHBOARD_COLUMNS)
 
 
 def daily_rows(days: DataFrame, ledger: DataFrame, settings: DataFrame, keys=("request_id",)) -> DataFrame:

@@ -70,7 +70,7 @@ def prorate_operational(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_ratios(spark: SparkSession, root: str) -> DataFrame:
     d = DashboardInputs(spark, root)
-    return kpis.dashboard_ratios(d.totals().join(d.periods.select("request_id", "store_id"), "request_id"), d.settings)
+    return kpis.dashboard_ratios(d.totals(), d.settings)
 
 
 def dashboard_deltas(spark: SparkSession, root: str) -> DataFrame:
@@ -90,6 +90,6 @@ def dashboard_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_currency(spark: SparkSession, root: str) -> DataFrame:
     d = DashboardInputs(spark, root)
-    totals = d.totals().join(d.periods.select("request_id", "store_id"), "request_id")
-    ratios = kpis.dashboard_ratios(totals, d.settings)
-    return kpis.dashboard_currency(d.dashboard(), ratios, d.periods, feeds.ingest_fx_rates(d.t.feed_pages))
+    p = d.periods
+    totals = ledger.request_totals(p, d.ledger, d.settings)
+    return kpis.dashboard_currency(totals, d.settings, p, feeds.ingest_fx_rates(d.t.feed_pages))
