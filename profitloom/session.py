@@ -30,18 +30,18 @@ def build_session(master: str | None = None, app_name: str = "profitloom", **con
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts, stream checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session has none (a local
-    run) a fresh folder is created and registered, so cluster runs always use the
-    shared location the cluster names.
-    """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    Read from the session's ``spark.checkpoint.dir`` (or a checkpoint folder
+    already set on the context).  Only when neither is set (a local run) a
+    fresh folder is created and set on the context, so cluster runs always use
+    the shared location the cluster names."""
+    sc = spark.sparkContext
+    path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = path.get() if path.isDefined() else None
+        current = sc._jsc.sc().getCheckpointDir()
+        path = current.get() if current.isDefined() else None
     if not path:
         path = tempfile.mkdtemp(prefix="profitloom-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -50,11 +50,13 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts])
 
 
-def local_test_session(cores: int = 8) -> SparkSession:
-    """Session for tests and local runs: small shuffle fan-out, no UI."""
+def local_test_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+    """Session for tests and local runs: small shuffle fan-out, no UI, and a
+    fresh local checkpoint folder unless one is given."""
     return build_session(
         f"local[{cores}]",
         **{
+            "spark.checkpoint.dir": checkpoint_dir or tempfile.mkdtemp(prefix="profitloom-ckpt-"),
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.enabled": "false",
             "spark.driver.memory": os.environ.get("PROFITLOOM_DRIVER_MEMORY", "8g"),

@@ -14,10 +14,8 @@ from profitloom.session import local_test_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_test_session(8)
+    s = local_test_session(8, tempfile.mkdtemp(prefix="profitloom-test-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="profitloom-test-ckpt-"))
     yield s
 
 
