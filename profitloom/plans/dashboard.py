@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.operators import kpis, ledger, periods
+from profitloom.operators import kpis, ledger, periods, reports
 from profitloom.operators.settings import effective_settings
 from profitloom.sources import feeds
 from profitloom.sources.tables import TableSet
@@ -93,3 +93,24 @@ def dashboard_currency(spark: SparkSession, root: str) -> DataFrame:
     p = d.periods
     totals = ledger.request_totals(p, d.ledger, d.settings)
     return kpis.dashboard_currency(totals, d.settings, p, feeds.ingest_fx_rates(d.t.feed_pages))
+
+
+def dashboard_report(spark: SparkSession, root: str) -> DataFrame:
+    d = DashboardInputs(spark, root)
+    p = d.periods
+    deltas = kpis.dashboard_deltas(ledger.request_totals(p, d.ledger, d.settings, with_previous=True))
+    currency = kpis.dashboard_currency(
+        ledger.request_totals(p, d.ledger, d.settings), d.settings, p, feeds.ingest_fx_rates(d.t.feed_pages)
+    )
+    return reports.dashboard_report(deltas, currency)
+
+
+def dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
+    from profitloom.operators.actions import feed_connections
+
+    d = DashboardInputs(spark, root)
+    t = d.t
+    return reports.dashboard_bundle(
+        d.periods, t.shops, feed_connections(t.app_actions), t.shop_settings, t.shop_orders, t.order_lines,
+        t.ad_days, t.adjustments,
+    )
