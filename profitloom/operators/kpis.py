@@ -109,12 +109,12 @@ def display_rates(rates: DataFrame, base: str = "GBP") -> DataFrame:
     )
 
 
-def dashboard_currency(totals: DataFrame, settings: DataFrame, periods: DataFrame, rates: DataFrame) -> DataFrame:
+def dashboard_currency(totals: DataFrame, settings: DataFrame, rates: DataFrame) -> DataFrame:
     """Money metrics in each request's display currency; GBP at rate 1 when the
-    currency's rate is missing or zero.  ``totals`` are the request totals."""
+    currency's rate is missing or zero.  ``totals`` are the request totals
+    carrying the requested ``currency``."""
     goals = settings.select("store_id", "revenue_goal")
-    df = with_goal(with_ratios(totals).join(goals, "store_id", "left"))
-    df = df.join(periods.select("request_id", F.col("currency").alias("_want")), "request_id")
+    df = with_goal(with_ratios(totals).join(goals, "store_id", "left")).withColumnRenamed("currency", "_want")
     # At most one row per currency: a fixed, tiny table.
     df = df.join(F.broadcast(display_rates(rates)), df["_want"] == F.col("currency"), "left").drop("currency")
     in_gbp = (F.col("_want") == "GBP") | F.col("_rate").isNull()

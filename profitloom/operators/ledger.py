@@ -132,14 +132,15 @@ def _finish_totals(df: DataFrame) -> DataFrame:
     ).withColumns({c: F.col(c).cast("double") for c in MONEY_TOTALS if c != "operational"})
 
 
-def range_totals(ranges: DataFrame, ledger: DataFrame, settings: DataFrame, keys=("request_id",)) -> DataFrame:
+def range_totals(ranges: DataFrame, ledger: DataFrame, settings: DataFrame, keys=("request_id",),
+                 carry=()) -> DataFrame:
     """Totals of each range row (request_id [, leg], store_id, date_from, date_to)
     over the priced ledger.  Ranges whose shop has no settings row (not a known
     shop) give no row; a range without facts gives zeros, overhead counted.
 
     The range is expanded to its days and equi-joined on (store_id, date); the
     per-day overhead comes from the calendar, so idle days still cost."""
-    keys = [*keys, "store_id", "date_from", "date_to"]
+    keys = [*keys, "store_id", "date_from", "date_to", *carry]
     monthly = settings.select("store_id", "monthly_operational")
     r = ranges.join(monthly, "store_id")
     days = r.select(
@@ -156,22 +157,26 @@ def range_totals(ranges: DataFrame, ledger: DataFrame, settings: DataFrame, keys
     return _finish_totals(agg).drop("_op_units")
 
 
-def request_totals(periods: DataFrame, ledger: DataFrame, settings: DataFrame, with_previous: bool = False) -> DataFrame:
+def request_totals(periods: DataFrame, ledger: DataFrame, settings: DataFrame, with_previous: bool = False,
+                   carry=()) -> DataFrame:
     """Totals per request over its current range (and previous, with a
-    ``leg`` column, when asked)."""
-    cur = periods.select("request_id", "store_id", "date_from", "date_to")
+    ``leg`` column, when asked); ``carry`` names request columns passed
+    through, such as the display currency."""
+    carry = list(carry)
+    cur = periods.select("request_id", "store_id", "date_from", "date_to", *carry)
     if not with_previous:
-        return range_totals(cur, ledger, settings)
+        return range_totals(cur, ledger, settings, carry=carry)
     legs = cur.withColumn("leg", F.lit("current")).unionByName(
         periods.select(
             "request_id",
             "store_id",
             F.col("prev_from").alias("date_from"),
             F.col("prev_to").alias("date_to"),
+            *carry,
             F.lit("previous").alias("leg"),
         )
     )
-    return range_totals(legs, ledger, settings, keys=("request_id", "leg"))
+    return range_totals(legs, ledger, settings, keys=("request_id", "leg"), carry=carry)
 
 
 DASHBOARD_COLUMNS = [

@@ -4,6 +4,7 @@ display currency for every report request, all shops in one job."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from profitloom.operators import kpis, ledger, periods, reports
 from profitloom.operators.settings import effective_settings
@@ -90,18 +91,16 @@ def dashboard_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_currency(spark: SparkSession, root: str) -> DataFrame:
     d = DashboardInputs(spark, root)
-    p = d.periods
-    totals = ledger.request_totals(p, d.ledger, d.settings)
-    return kpis.dashboard_currency(totals, d.settings, p, feeds.ingest_fx_rates(d.t.feed_pages))
+    totals = ledger.request_totals(d.periods, d.ledger, d.settings, carry=["currency"])
+    return kpis.dashboard_currency(totals, d.settings, feeds.ingest_fx_rates(d.t.feed_pages))
 
 
 def dashboard_report(spark: SparkSession, root: str) -> DataFrame:
     d = DashboardInputs(spark, root)
-    p = d.periods
-    deltas = kpis.dashboard_deltas(ledger.request_totals(p, d.ledger, d.settings, with_previous=True))
-    currency = kpis.dashboard_currency(
-        ledger.request_totals(p, d.ledger, d.settings), d.settings, p, feeds.ingest_fx_rates(d.t.feed_pages)
-    )
+    legs = ledger.request_totals(d.periods, d.ledger, d.settings, with_previous=True, carry=["currency"])
+    deltas = kpis.dashboard_deltas(legs)
+    current = legs.filter(F.col("leg") == "current").drop("leg")
+    currency = kpis.dashboard_currency(current, d.settings, feeds.ingest_fx_rates(d.t.feed_pages))
     return reports.dashboard_report(deltas, currency)
 
 
