@@ -246,8 +246,9 @@ def _latest_where(cond: Column, value: Column) -> Column:
 def feed_connections(actions: DataFrame) -> DataFrame:
     """One current row per (store_id, provider) once a connect, connecting or
     error happened: status of the latest status event, last sync time (set by
-    connect and sync, cleared by error), latest error detail, domain and ad
-    account."""
+    connect and sync, cleared by error, kept by connecting and disconnect),
+    latest error detail, domain and ad account.  One aggregation per pair
+    replays the event order without gathering the pair's events."""
     a = parsed_actions(actions, CONNECTION_EVENTS).select(
         "store_id", F.col("p.provider").alias("provider"), "action", "at", "action_id", "p"
     ).filter(F.col("store_id").isNotNull() & F.col("provider").isNotNull())
@@ -255,21 +256,27 @@ def feed_connections(actions: DataFrame) -> DataFrame:
     status = F.when(act == "connect", "connected").when(act == "connecting", "connecting").when(
         act == "error", "error"
     ).when(act == "disconnect", "disconnected")
+    opens = act.isin("connect", "connecting", "error")
+    stamps = act.isin("connect", "sync", "error")
     g = a.groupBy("store_id", "provider").agg(
-        F.count_if(act.isin("connect", "connecting", "error")).alias("_opened"),
+        F.count_if(opens).alias("_opened"),
+        F.min(F.when(opens, F.struct("at", "action_id"))).alias("_first_open"),
+        F.max(F.when(stamps, F.struct("at", "action_id", act.alias("kind")))).alias("_last_stamp"),
         _latest_where(act != "sync", status).alias("status"),
-        _latest_where(act.isin("connect", "sync", "error"), F.when(act != "error", F.col("at"))).alias(
-            "last_synced_at"
-        ),
         _latest_where(act == "error", F.col("p.detail")).alias("detail"),
         _latest_where(F.col("p.shop_domain").isNotNull(), F.col("p.shop_domain")).alias("_domain"),
         _latest_where(F.col("p.ad_account_id").isNotNull(), F.col("p.ad_account_id")).alias("_account"),
     )
+    # A sync before the pair's row exists changes nothing; after it, the
+    # latest connect or sync sets the time and a later error clears it.
+    stamp = F.col("_last_stamp")
+    effective = F.struct(stamp.at, stamp.action_id) >= F.col("_first_open")
+    last_synced = F.when(effective & (stamp.kind != "error"), stamp.at)
     return g.filter(F.col("_opened") > 0).select(
         "store_id",
         "provider",
         "status",
-        "last_synced_at",
+        last_synced.alias("last_synced_at"),
         "detail",
         normalise_domain(F.col("_domain")).alias("domain"),
         ad_account(F.col("_account")).alias("ad_account_id"),

@@ -92,6 +92,8 @@ def test_tenants_and_connections(spark):
         act(7, "error", {"provider": "facebook", "detail": "token expired"}),
         act(8, "connecting", {"provider": "facebook", "ad_account_id": "123"}),
         act(9, "sync", {"provider": "facebook"}, store="s2"),
+        act(10, "sync", {"provider": "shopify"}, store="s3"),
+        act(11, "connecting", {"provider": "shopify", "shop_domain": "beta"}, store="s3"),
     ])
     t = {r["user_id"]: r for r in actions.provision_tenants(log, profiles).collect()}
     assert {u: r["workspace"] for u, r in t.items()} == {"u1": "Ann Co", "u2": "bob", "u3": "nobody"}
@@ -99,7 +101,8 @@ def test_tenants_and_connections(spark):
     again = {r["user_id"]: r["store_id"] for r in actions.provision_tenants(log, profiles).collect()}
     assert again == {u: r["store_id"] for u, r in t.items()}
     c = {(r["store_id"], r["provider"]): r for r in actions.feed_connections(log).collect()}
-    assert set(c) == {("s1", "shopify"), ("s1", "facebook")}
+    assert set(c) == {("s1", "shopify"), ("s1", "facebook"), ("s3", "shopify")}
+    assert c[("s3", "shopify")]["last_synced_at"] is None and c[("s3", "shopify")]["domain"] == "beta.myshopify.com"
     shop = c[("s1", "shopify")]
     assert shop["status"] == "connected" and shop["domain"] == "acme.myshopify.com"
     assert shop["last_synced_at"] == ts("2026-06-01T00:00:06Z")
