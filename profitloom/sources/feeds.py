@@ -41,7 +41,10 @@ def latest(df: DataFrame, keys, rank: Column, value_cols) -> DataFrame:
 
 
 def version_rank(*extra: str) -> Column:
-    return F.struct("fetched_at", "page_no", *extra)
+    """Rank of a version: page fetched_at, page_no, then element positions;
+    an exact tie (one page landed under two sync calls) goes to the larger
+    sync_id so the choice is deterministic."""
+    return F.struct("fetched_at", "page_no", *extra, "sync_id")
 
 
 # ---- products, variants, inventory -------------------------------------------------------

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from profitloom.plans import actions, catalog, dashboard, history
+from profitloom.plans import actions, catalog, dashboard, feeds, history
 from profitloom.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duck_rows
 
@@ -35,6 +35,19 @@ JOBS = {
     "monthly_adjustments": (history.monthly_adjustments, ["store_id", "month"]),
     "daily_pnl_history": (history.daily_pnl_history, ["store_id", "date"]),
     "constraint_audit": (actions.constraint_audit, ["table_name", "rule"]),
+    "ingest_orders": (feeds.ingest_orders, ["order_id"]),
+    "ingest_order_items": (feeds.ingest_order_items, ["order_id", "line_no"]),
+    "ingest_products": (feeds.ingest_products, ["product_id"]),
+    "ingest_variants": (feeds.ingest_variants, ["variant_id"]),
+    "ingest_inventory_costs": (feeds.ingest_inventory_costs, ["inventory_item_id"]),
+    "match_inventory_costs": (feeds.match_inventory_costs, ["sync_id", "variant_id"]),
+    "ingest_ad_days": (feeds.ingest_ad_days, ["store_id", "date"]),
+    "ingest_ad_actions": (feeds.ingest_ad_actions, ["store_id", "date", "action_type"]),
+    "pivot_ad_actions": (feeds.pivot_ad_actions, ["store_id", "date"]),
+    "ingest_fx_rates": (feeds.ingest_fx_rates, ["base", "target"]),
+    "convert_ad_spend": (feeds.convert_ad_spend, ["store_id", "date"]),
+    "sync_orders": (feeds.sync_orders, ["order_id"]),
+    "sync_products": (feeds.sync_products, ["product_id"]),
 }
 
 
