@@ -63,6 +63,7 @@ def ingest_products(pages: DataFrame) -> DataFrame:
         F.col("el.title").alias("title"),
         F.col("el.image.src").alias("image"),
         F.col("el.status").alias("status"),
+        "sync_id",
         "fetched_at",
         "page_no",
         "ppos",
