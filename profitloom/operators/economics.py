@@ -100,11 +100,13 @@ def order_economics(orders: DataFrame, lines: DataFrame, settings: DataFrame) ->
     )
 
 
-def order_profit_rows(orders: DataFrame, rolled: DataFrame, settings: DataFrame) -> DataFrame:
+def order_profit_rows(orders: DataFrame, rolled: DataFrame, settings: DataFrame, keep=()) -> DataFrame:
     """Order-list economics from orders and their line rollup: revenue, cogs,
-    units, item_count, shipping, fallback fee, tax, profit and loss."""
+    units, item_count, shipping, fallback fee, tax, profit and loss, plus the
+    order columns named in ``keep``."""
+    keep = list(keep)
     s = settings.select("store_id", "shipping_mode", "shipping_value", "fee_rate")
-    o = orders.select("order_id", "store_id", net_revenue().alias("revenue"), F.col("total_tax").alias("tax"))
+    o = orders.select("order_id", "store_id", *keep, net_revenue().alias("revenue"), F.col("total_tax").alias("tax"))
     zero_cogs = F.lit(0).cast("decimal(22,2)")
     shipping_dec = (
         F.when(F.col("shipping_mode") == "flat", F.col("shipping_value"))
@@ -115,6 +117,7 @@ def order_profit_rows(orders: DataFrame, rolled: DataFrame, settings: DataFrame)
     out = _with_rules(o.join(rolled, "order_id", "left").join(s, "store_id", "left")).select(
         "order_id",
         "store_id",
+        *keep,
         F.col("revenue").cast("double").alias("revenue"),
         F.coalesce("cogs", zero_cogs).cast("double").alias("cogs"),
         F.coalesce("units", F.lit(0).cast("bigint")).alias("units"),

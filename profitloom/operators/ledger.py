@@ -45,11 +45,11 @@ FUNNEL_STAGES = ("page_views", "view_content", "add_to_cart", "initiate_checkout
 MONEY_TOTALS = ("revenue", "cogs", "ad_spend", "gateway_fees", "shipping", "operational", "tax", "extras")
 
 
-def _leg(df: DataFrame, values: dict) -> DataFrame:
-    cols = [F.col("store_id"), F.col("date")]
-    for name, dtype in _LEG_TYPES.items():
-        cols.append((values.get(name, F.lit(None))).cast(dtype).alias(name))
-    return df.select(*cols)
+def _leg(df: DataFrame, values: dict[str, str]) -> DataFrame:
+    """Project one source onto the ledger columns; ``values`` maps a ledger
+    column to a SQL expression over the source, other columns are null."""
+    cols = [f"CAST({values.get(name, 'NULL')} AS {dtype}) AS {name}" for name, dtype in _LEG_TYPES.items()]
+    return df.selectExpr("store_id", "date", *cols)
 
 
 def fact_ledger(orders: DataFrame, lines: DataFrame, ad_days: DataFrame, adjustments: DataFrame,
@@ -69,22 +69,19 @@ def fact_ledger(orders: DataFrame, lines: DataFrame, ad_days: DataFrame, adjustm
     order_leg = _leg(
         o,
         {
-            "revenue": F.col("revenue"),
-            "cogs": F.coalesce("cogs", F.lit(0)),
-            "recorded_fees": F.when(F.col("transaction_fee") > 0, F.col("transaction_fee")).otherwise(F.lit(0)),
-            "fallback_base": F.when(F.col("transaction_fee") > 0, F.lit(0)).otherwise(F.col("revenue")),
-            "tax": F.col("total_tax"),
-            "units": F.coalesce("units", F.lit(0)),
-            "orders": F.lit(1),
+            "revenue": "revenue",
+            "cogs": "coalesce(cogs, 0)",
+            "recorded_fees": "CASE WHEN transaction_fee > 0 THEN transaction_fee ELSE 0 END",
+            "fallback_base": "CASE WHEN transaction_fee > 0 THEN 0 ELSE revenue END",
+            "tax": "total_tax",
+            "units": "coalesce(units, 0)",
+            "orders": "1",
         },
     )
-    ad_leg = _leg(
-        ad_days,
-        {"ad_spend": F.col("spend"), **{c: F.col(c) for c in FUNNEL_STAGES}},
-    )
-    adj_leg = _leg(adjustments, {"extras": F.col("amount")})
+    ad_leg = _leg(ad_days, {"ad_spend": "spend", **{c: c for c in FUNNEL_STAGES}})
+    adj_leg = _leg(adjustments, {"extras": "amount"})
     rows = order_leg.unionByName(ad_leg).unionByName(adj_leg)
-    sums = [F.coalesce(F.sum(c), F.lit(0).cast(t)).alias(c) for c, t in _LEG_TYPES.items()]
+    sums = [F.expr(f"coalesce(sum({c}), CAST(0 AS {t})) AS {c}") for c, t in _LEG_TYPES.items()]
     return rows.groupBy("store_id", "date").agg(*sums)
 
 
@@ -93,18 +90,14 @@ def priced_ledger(ledger: DataFrame, settings: DataFrame) -> DataFrame:
     revenue of orders without one; shipping = flat value per order or percent of
     revenue.  Keeps shops present in ``settings`` only."""
     s = settings.select("store_id", "shipping_mode", "shipping_value", "fee_rate")
-    mode = F.col("shipping_mode")
-    return ledger.join(s, "store_id").select(
+    return ledger.join(s, "store_id").selectExpr(
         "store_id",
         "date",
         "revenue",
         "cogs",
-        (F.col("recorded_fees") + F.col("fallback_base") * F.col("fee_rate")).alias("gateway_fees"),
-        F.when(mode == "flat", F.col("shipping_value") * F.col("orders"))
-        .when(mode == "percent", F.col("shipping_value") * F.col("revenue"))
-        .otherwise(F.lit(0))
-        .cast("decimal(38,6)")
-        .alias("shipping"),
+        "recorded_fees + fallback_base * fee_rate AS gateway_fees",
+        "CAST(CASE shipping_mode WHEN 'flat' THEN shipping_value * orders "
+        "WHEN 'percent' THEN shipping_value * revenue ELSE 0 END AS decimal(38,6)) AS shipping",
         "tax",
         "units",
         "orders",
@@ -115,21 +108,21 @@ def priced_ledger(ledger: DataFrame, settings: DataFrame) -> DataFrame:
 
 
 _SUMMED = ("revenue", "cogs", "gateway_fees", "shipping", "tax", "units", "orders", "ad_spend", *FUNNEL_STAGES, "extras")
+_COSTS = "(cogs + ad_spend + gateway_fees + shipping + tax + extras)"
+_OPERATIONAL = f"(CAST(_op_units AS double) / {MONTH_DAYS_LCM}.0)"
 
 
 def _finish_totals(df: DataFrame) -> DataFrame:
-    """Decimal sums to the double figures of a report, costs and profit exact."""
-    cost = (
-        F.col("cogs") + F.col("ad_spend") + F.col("gateway_fees") + F.col("shipping") + F.col("tax") + F.col("extras")
+    """Decimal sums to the double figures of a report, costs and profit exact
+    (overhead is summed exactly in units of 1/LCM and divided once)."""
+    money = {c: f"CAST({c} AS double) AS {c}" for c in MONEY_TOTALS if c != "operational"}
+    cols = [money.get(c, c) for c in df.columns if c != "_op_units"]
+    return df.selectExpr(
+        *cols,
+        f"{_OPERATIONAL} AS operational",
+        f"CAST({_COSTS} AS double) + {_OPERATIONAL} AS total_costs",
+        f"CAST(revenue - {_COSTS} AS double) - {_OPERATIONAL} AS profit",
     )
-    op = units_to_money("_op_units")
-    return df.withColumns(
-        {
-            "operational": op,
-            "total_costs": cost.cast("double") + op,
-            "profit": (F.col("revenue") - cost).cast("double") - op,
-        }
-    ).withColumns({c: F.col(c).cast("double") for c in MONEY_TOTALS if c != "operational"})
 
 
 def range_totals(ranges: DataFrame, ledger: DataFrame, settings: DataFrame, keys=("request_id",),
@@ -150,11 +143,11 @@ def range_totals(ranges: DataFrame, ledger: DataFrame, settings: DataFrame, keys
     )
     priced = priced_ledger(ledger, settings)
     joined = days.join(priced, ["store_id", "date"], "left")
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _SUMMED]
+    sums = [F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in _SUMMED]
     agg = joined.groupBy(*keys).agg(
         *sums, F.sum(overhead_units("monthly_operational", "date")).alias("_op_units")
     )
-    return _finish_totals(agg).drop("_op_units")
+    return _finish_totals(agg)
 
 
 def request_totals(periods: DataFrame, ledger: DataFrame, settings: DataFrame, with_previous: bool = False,
@@ -288,4 +281,4 @@ def monthly_totals(shops: DataFrame, ledger: DataFrame, settings: DataFrame, sta
         *[F.coalesce(c, F.lit(0)).alias(c) for c in _SUMMED],
         (F.col("monthly_operational") * F.lit(MONTH_DAYS_LCM)).alias("_op_units"),
     )
-    return _finish_totals(filled).drop("_op_units")
+    return _finish_totals(filled)

@@ -32,33 +32,32 @@ def order_listing(orders: DataFrame, lines: DataFrame, settings: DataFrame, k: i
         [F.col("processed_at").desc_nulls_last(), F.col("order_id").asc()],
         k,
     )
-    # Lines are rolled up only for the selected orders.
+    # Lines are rolled up only for the selected orders (at most k per shop).
     rolled = line_rollup(lines.join(newest.select("order_id"), "order_id", "left_semi"))
-    econ = order_profit_rows(newest, rolled, settings)
+    econ = order_profit_rows(
+        newest, rolled, settings, keep=["rank", "order_name", "processed_at", "financial_status", "gateway"]
+    )
     cls, label = classify_status("financial_status")
     name = F.when(F.col("order_name").isNull() | (F.col("order_name") == ""), F.concat(F.lit("#"), "order_id"))
-    return (
-        newest.join(econ.drop("store_id"), "order_id")
-        .select(
-            "store_id",
-            F.col("rank").cast("int").alias("rank"),
-            "order_id",
-            name.otherwise(F.col("order_name")).alias("name"),
-            "processed_at",
-            F.col("financial_status").alias("status"),
-            "gateway",
-            "revenue",
-            "cogs",
-            "units",
-            "item_count",
-            "shipping",
-            "fee",
-            "tax",
-            "profit",
-            "loss",
-            cls.alias("status_class"),
-            label.alias("status_label"),
-        )
+    return econ.select(
+        "store_id",
+        F.col("rank").cast("int").alias("rank"),
+        "order_id",
+        name.otherwise(F.col("order_name")).alias("name"),
+        "processed_at",
+        F.col("financial_status").alias("status"),
+        "gateway",
+        "revenue",
+        "cogs",
+        "units",
+        "item_count",
+        "shipping",
+        "fee",
+        "tax",
+        "profit",
+        "loss",
+        cls.alias("status_class"),
+        label.alias("status_label"),
     )
 
 
