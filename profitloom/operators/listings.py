@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitloom.operators.economics import classify_status, line_rollup, order_profit_rows
+from profitloom.operators.ids import rank_within
 
 ORDER_LIST_SIZE = 100
 ADJUSTMENT_LIST_SIZE = 50
@@ -99,10 +100,11 @@ def product_stats(products: DataFrame, variants: DataFrame, lines: DataFrame) ->
 
 def product_cost_listing(stats: DataFrame) -> DataFrame:
     """Every product ranked within its shop: best sellers first, then title
-    (binary, nulls last), then product_id."""
+    (binary, nulls last), then product_id.  The rank is computed over
+    range partitions, so a shop with a very large catalogue is ranked by many
+    tasks rather than one."""
     order = [F.col("units_sold").desc(), F.col("title").asc_nulls_last(), F.col("product_id").asc()]
-    w = Window.partitionBy("store_id").orderBy(*order)
-    return stats.withColumn("rank", F.row_number().over(w).cast("int")).select(
+    return rank_within(stats, "store_id", order).select(
         "store_id", "rank", "product_id", "title", "units_sold", "variants_with_cost", "variants_total",
         "cost_min", "cost_max", "cost_state",
     )

@@ -364,7 +364,8 @@ def convert_ad_spend(pages: DataFrame, rates: DataFrame | None = None) -> DataFr
     rates = ingest_fx_rates(pages) if rates is None else rates
     to_gbp = rates.filter(F.col("target") == "GBP").select(F.col("base").alias("currency"), F.col("rate").alias("_r"))
     days = ingest_ad_days(pages).join(ad_account_currency(pages), "sync_id", "left")
-    days = days.withColumn("currency", F.coalesce("currency", F.lit("GBP"))).join(to_gbp, "currency", "left")
+    # One row per base currency: a table bounded by the number of currencies.
+    days = days.withColumn("currency", F.coalesce("currency", F.lit("GBP"))).join(F.broadcast(to_gbp), "currency", "left")
     is_gbp = F.col("currency") == "GBP"
     rate = F.when(is_gbp, F.lit(1.0)).otherwise(F.coalesce("_r", F.lit(1.0)))
     return days.select(

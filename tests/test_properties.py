@@ -72,3 +72,21 @@ def test_shops_do_not_affect_each_other(spark, sf001):
     without = _by(ledger.store_dashboard(p, led, s).collect(), ["request_id"])
     for r in full.filter(keep).collect():
         assert tuple(r) == tuple(without[(r["request_id"],)])
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    from pyspark.sql import Window
+
+    from profitloom.operators.ids import rank_within
+
+    # A made-up table where one group holds most rows, with ties and null titles.
+    rows = [("hot", i % 7, None if i % 11 == 0 else f"t{i % 13}", f"p{i:04d}") for i in range(600)]
+    rows += [(f"s{i % 5}", i % 3, f"t{i}", f"q{i:03d}") for i in range(40)]
+    df = spark.createDataFrame(rows, "store_id string, units_sold bigint, title string, product_id string")
+    order = [F.col("units_sold").desc(), F.col("title").asc_nulls_last(), F.col("product_id").asc()]
+    got = {(r["store_id"], r["product_id"]): r["rank"] for r in rank_within(df, "store_id", order, partitions=6).collect()}
+    want = {
+        (r["store_id"], r["product_id"]): r["rank"]
+        for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("store_id").orderBy(*order))).collect()
+    }
+    assert got == want
