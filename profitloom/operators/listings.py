@@ -34,7 +34,7 @@ def order_listing(orders: DataFrame, lines: DataFrame, settings: DataFrame, k: i
         k,
     )
     # Lines are rolled up only for the selected orders (at most k per shop).
-    rolled = line_rollup(lines.join(newest.select("order_id"), "order_id", "left_semi"))
+    rolled = line_rollup(items_of_orders(lines, newest))
     econ = order_profit_rows(
         newest, rolled, settings, keep=["rank", "order_name", "processed_at", "financial_status", "gateway"]
     )
@@ -154,6 +154,11 @@ def nest_order_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     ).select("order_id", "store_id", "processed_at", "financial_status", F.coalesce("items", empty).alias("items"))
 
 
+def items_of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines of the given orders (a semi-join: never collects order ids)."""
+    return lines.join(orders.select("order_id"), "order_id", "left_semi")
+
+
 def default_store_orders(orders: DataFrame, user_stores: DataFrame) -> DataFrame:
     """Orders of shops that are some user's default shop, each once (a data
     filter, not access control)."""

@@ -90,3 +90,9 @@ def sync_ad_spend(spark, root):
 
 def sync_summary(spark, root):
     return merges.sync_summary(_pages(spark, root))
+
+
+def stored_summary(spark, root):
+    """Per shop: active products, orders, ad days and ad spend in the stored tables."""
+    t = TableSet(spark, root)
+    return merges.stored_summary(t.shops, t.products, t.shop_orders, t.ad_days)

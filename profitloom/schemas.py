@@ -86,5 +86,26 @@ ACTION_PAYLOAD = (
 )
 
 
+# Column defaults of the stored tables, applied to nulls by a typed load.
+TABLE_DEFAULTS = {
+    "shops": {"currency": "'GBP'", "revenue_goal": "0"},
+    "profiles": {"role": "'owner'"},
+    "shop_settings": {
+        "monthly_operational": "0", "shipping_mode": "'none'", "shipping_value": "0",
+        "gateway_fee_percent_fallback": "0.029",
+    },
+    "shop_orders": {
+        "total": "0", "subtotal": "0", "total_discounts": "0", "total_tax": "0", "transaction_fee": "0",
+        "refunded_amount": "0", "currency": "'GBP'",
+    },
+    "order_lines": {"quantity": "1", "unit_price": "0", "unit_cost": "0"},
+    "variants": {"price": "0", "cost": "0", "cost_source": "'none'"},
+    "ad_days": {
+        "spend": "0", "page_views": "0", "view_content": "0", "add_to_cart": "0", "initiate_checkout": "0",
+        "purchases": "0",
+    },
+}
+
+
 def table_schema(name: str) -> T.StructType:
     return T.StructType.fromDDL(TABLE_DDL[name])

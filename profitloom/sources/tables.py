@@ -11,9 +11,25 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema (no inference)."""
-    return spark.read.schema(table_schema(name)).parquet(table_path(root, name))
+def load_table(spark: SparkSession, root: str, name: str, defaults: bool = False) -> DataFrame:
+    """Read one stored table with its declared schema (no inference); with
+    ``defaults``, nulls in columns that have a table default take it."""
+    df = spark.read.schema(table_schema(name)).parquet(table_path(root, name))
+    return with_defaults(name, df) if defaults else df
+
+
+def with_defaults(name: str, df: DataFrame) -> DataFrame:
+    """Replace nulls by the table's column defaults, keeping each column's type."""
+    from profitloom.schemas import TABLE_DEFAULTS
+
+    fills = TABLE_DEFAULTS.get(name, {})
+    if not fills:
+        return df
+    types = dict(df.dtypes)
+    cols = [
+        f"coalesce(`{c}`, CAST({fills[c]} AS {types[c]})) AS `{c}`" if c in fills else f"`{c}`" for c in df.columns
+    ]
+    return df.selectExpr(*cols)
 
 
 class TableSet:

@@ -175,3 +175,12 @@ def test_deltas_divide_by_signed_previous(spark):
     assert math.isclose(rows["profit"]["delta"], -0.5) and rows["profit"]["direction"] == "bad"
     assert math.isclose(rows["revenue"]["delta"], 0.1) and rows["revenue"]["direction"] == "good"
     assert rows["cogs"]["delta"] == 0 and rows["cogs"]["direction"] == "flat"
+
+
+def test_typed_load_applies_table_defaults(spark, tmp_path):
+    from profitloom.sources.tables import load_table
+
+    lines = table(spark, "order_lines", [dict(line_id=1, order_id="o", store_id="s1")])
+    lines.write.parquet(str(tmp_path / "order_lines.parquet"))
+    r = load_table(spark, str(tmp_path), "order_lines", defaults=True).first()
+    assert r["quantity"] == 1 and r["unit_price"] == 0 and r["unit_cost"] == 0 and r["product_id"] is None

@@ -48,6 +48,7 @@ JOBS = {
     "convert_ad_spend": (feeds.convert_ad_spend, ["store_id", "date"]),
     "sync_orders": (feeds.sync_orders, ["order_id"]),
     "sync_products": (feeds.sync_products, ["product_id"]),
+    "stored_summary": (feeds.stored_summary, ["store_id"]),
 }
 
 
