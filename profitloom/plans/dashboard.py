@@ -3,6 +3,8 @@ display currency for every report request, all shops in one job."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,19 +20,19 @@ class DashboardInputs:
     def __init__(self, spark: SparkSession, root: str):
         self.t = TableSet(spark, root)
 
-    @property
+    @cached_property
     def user_stores(self) -> DataFrame:
         return periods.resolve_user_store(self.t.profiles, self.t.shops)
 
-    @property
+    @cached_property
     def periods(self) -> DataFrame:
         return periods.resolve_periods(self.t.report_requests, self.user_stores)
 
-    @property
+    @cached_property
     def settings(self) -> DataFrame:
         return effective_settings(self.t.shops, self.t.shop_settings)
 
-    @property
+    @cached_property
     def ledger(self) -> DataFrame:
         t = self.t
         return ledger.fact_ledger(t.shop_orders, t.order_lines, t.ad_days, t.adjustments)

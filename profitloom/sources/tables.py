@@ -33,9 +33,13 @@ def with_defaults(name: str, df: DataFrame) -> DataFrame:
 
 
 class TableSet:
-    """Lazily loaded stored tables of one root folder, by name."""
+    """Lazily loaded stored tables of one root folder, by name.
+
+    Dates in every job are UTC dates of instants, so the session time zone is
+    set to UTC when a job opens its tables."""
 
     def __init__(self, spark: SparkSession, root: str):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
