@@ -49,6 +49,17 @@ JOBS = {
     "sync_orders": (feeds.sync_orders, ["order_id"]),
     "sync_products": (feeds.sync_products, ["product_id"]),
     "stored_summary": (feeds.stored_summary, ["store_id"]),
+    "apply_cost_edits": (actions.apply_cost_edits, ["variant_id"]),
+    "update_cost_settings": (actions.update_cost_settings, ["store_id"]),
+    "update_revenue_goals": (actions.update_revenue_goals, ["store_id"]),
+    "feed_connections": (actions.feed_connections, ["store_id", "provider"]),
+    "feed_status": (actions.feed_status, ["store_id"]),
+    "load_shop_orders": (catalog.load_shop_orders, ["order_id"]),
+    "lookback_orders": (catalog.lookback_orders, ["order_id"]),
+    "lookback_ad_days": (catalog.lookback_ad_days, ["store_id", "date"]),
+    "sync_ad_spend": (feeds.sync_ad_spend, ["store_id", "date"]),
+    "sync_summary": (feeds.sync_summary, ["store_id"]),
+    "dashboard_currency": (dashboard.dashboard_currency, ["request_id"]),
 }
 
 
