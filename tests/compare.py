@@ -8,6 +8,7 @@ import math
 
 
 def _norm(v):
+    """Comparable form: decimals as floats, instants as naive UTC."""
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, dt.datetime):

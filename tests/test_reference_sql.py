@@ -6,7 +6,7 @@ import pytest
 
 from profitloom.plans import actions, catalog, dashboard, feeds, history
 from profitloom.plans.reference_sql import reference_sql
-from tests.compare import assert_same_rows, duck_rows
+from tests.compare import _norm, assert_same_rows, duck_rows
 
 JOBS = {
     "resolve_user_store": (dashboard.resolve_user_store, ["user_id"]),
@@ -60,6 +60,13 @@ JOBS = {
     "sync_ad_spend": (feeds.sync_ad_spend, ["store_id", "date"]),
     "sync_summary": (feeds.sync_summary, ["store_id"]),
     "dashboard_currency": (dashboard.dashboard_currency, ["request_id"]),
+    "sync_variants": (feeds.sync_variants, ["variant_id"]),
+}
+
+CONTENT_JOBS = {
+    "sync_order_lines": (feeds.sync_order_lines, "line_id"),
+    "apply_adjustment_actions": (actions.apply_adjustment_actions, "adjustment_id"),
+    "provision_tenants": (actions.provision_tenants, ["account_id", "store_id"]),
 }
 
 
@@ -77,3 +84,21 @@ def test_job_matches_reference_sql(name, spark, sf001, duck):
     got = [r.asDict() for r in df.collect()]
     want = duck_rows(duck, sql)
     assert_same_rows(got, want, df.columns, key)
+
+
+@pytest.mark.parametrize("name", sorted(CONTENT_JOBS))
+def test_job_content_matches_reference_sql(name, spark, sf001, duck):
+    from collections import Counter
+
+    from profitloom.plans.reference_sql import content_sql
+
+    job, ids = CONTENT_JOBS[name]
+    df = job(spark, sf001)
+    ids = [ids] if isinstance(ids, str) else ids
+    for c in ids:
+        assert df.filter(df[c].isNull()).count() == 0
+        assert df.select(c).distinct().count() == df.count()
+    cols = [c for c in df.columns if c not in ids]
+    want = duck_rows(duck, content_sql()[name])
+    got = Counter(tuple(_norm(r[c]) for c in cols) for r in df.collect())
+    assert got == Counter(tuple(_norm(r[c]) for c in cols) for r in want)
