@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from profitloom.functions.columns import col_of
 
-NBSP = " "
+NBSP = "\u00a0"  # no-break space, as the locales put between number and symbol
 # Currency symbol and placement per display currency, as the locales write them:
 # GBP en-GB, USD en-US, EUR de-DE, BRL pt-BR.
 CURRENCY_STYLE = {
