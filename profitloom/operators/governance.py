@@ -96,11 +96,14 @@ def purge_cascade(tables: dict[str, DataFrame], deleted: dict[str, DataFrame]) -
 
 def purge_report(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     """Rows before and after a purge, per table."""
-    parts = [
-        before[t].agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(
-            after[t].agg(F.count(F.lit(1)).alias("rows_after"))
-        ).select(F.lit(t).alias("table_name"), "rows_before", "rows_after",
-                 (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"))
-        for t in sorted(after)
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table_name"), F.lit(kind).alias("kind"), "n")
+        for kind, tables in (("before", before), ("after", after))
+        for t, df in tables.items()
+        if t in after
     ]
-    return reduce(DataFrame.unionByName, parts)
+    rows = reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        F.sum(F.when(F.col("kind") == "before", F.col("n"))).alias("rows_before"),
+        F.sum(F.when(F.col("kind") == "after", F.col("n"))).alias("rows_after"),
+    )
+    return rows.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))

@@ -31,15 +31,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts, stream checkpoints and staged tables.
 
     Read from the session's ``spark.checkpoint.dir`` (or a checkpoint folder
-    already set on the context).  Only when neither is set (a local run) a
-    fresh folder is created and set on the context, so cluster runs always use
-    the shared location the cluster names."""
+    already set on the context).  Only a local-mode session without one gets a
+    fresh local folder; on a cluster a missing setting is an error, so state is
+    never written to a machine-local folder."""
     sc = spark.sparkContext
     path = sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
         current = sc._jsc.sc().getCheckpointDir()
         path = current.get() if current.isDefined() else None
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="profitloom-ckpt-")
     sc.setCheckpointDir(path)
     return path.rstrip("/")
