@@ -98,3 +98,25 @@ def test_order_stream_never_regresses_and_restarts(spark, tmp_path):
     lines = store.read("order_lines", store.latest()).collect()
     assert len(lines) == 1 and lines[0]["unit_price"] == D(30) and lines[0]["unit_cost"] == D(4)
     assert store.latest() == 3
+
+
+def test_order_stream_equal_fetch_times_resolve_as_the_batch_does(spark, tmp_path):
+    from profitloom.operators import merges
+    from profitloom.streaming import orders
+
+    def order(total):
+        return {"id": "A", "name": "#1", "created_at": "2026-06-01T10:00:00Z", "financial_status": "paid",
+                "currency": "GBP", "total_price": total, "total_tax": "0", "payment_gateway_names": [],
+                "line_items": []}
+
+    same = "2026-06-02T00:00:00Z"
+    later_page = page(1, "orders", {"orders": [order("50")]}, "2026-06-03T00:00:00Z", fetched=same, page_no=1)
+    earlier_page = page(1, "orders", {"orders": [order("40")]}, "2026-06-04T00:00:00Z", fetched=same, page_no=0)
+    initial = {"products": table(spark, "products", []), "variants": table(spark, "variants", []),
+               "shop_orders": table(spark, "shop_orders", []), "order_lines": table(spark, "order_lines", [])}
+    landing = str(tmp_path / "landing")
+    land(spark, landing, [[later_page], [earlier_page]])
+    store = orders.stream_order_upserts(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), initial)
+    (streamed,) = store.read("shop_orders", store.latest()).collect()
+    (batch,) = merges.sync_orders(initial["shop_orders"], pages(spark, [later_page, earlier_page])).collect()
+    assert streamed["total"] == batch["total"] == D(50)
