@@ -31,12 +31,10 @@ def action_order() -> Column:
     return F.struct("at", "action_id")
 
 
-def parse_amount(c, precision: int, scale: int) -> Column:
+def parse_amount(c: Column, precision: int, scale: int) -> Column:
     """Lenient number text (white space, exponents) to a decimal of the given
     scale, rounded half up; null when it does not parse or does not fit."""
-    wide = F.coalesce(try_decimal(c, 38, 10), F.col(c).try_cast("double").try_cast("decimal(38,10)")) if isinstance(
-        c, str
-    ) else F.coalesce(c.try_cast("decimal(38,10)"), c.try_cast("double").try_cast("decimal(38,10)"))
+    wide = F.coalesce(c.try_cast("decimal(38,10)"), c.try_cast("double").try_cast("decimal(38,10)"))
     return wide.try_cast(f"decimal({precision},{scale})")
 
 

@@ -21,10 +21,6 @@ STATUS_LABELS = {
 EMPTY_LABEL = "—"
 
 
-def with_order_date(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("order_date", order_date())
-
-
 def line_rollup(lines: DataFrame) -> DataFrame:
     """Per order_id: cogs = sum(unit_cost * quantity), units, item_count.
     Every line row counts, repeated ones included."""

@@ -87,36 +87,3 @@ def date_spine(periods: DataFrame, from_col: str = "date_from", to_col: str = "d
     return periods.select("request_id", "store_id", F.posexplode(days).alias("_pos", "date")).select(
         "request_id", "store_id", "date", (F.col("_pos") + 1).cast("int").alias("day_no")
     )
-
-
-def period_legs(periods: DataFrame) -> DataFrame:
-    """Both ranges of each request as rows: leg 'current' and leg 'previous'."""
-    cur = periods.select("request_id", "store_id", F.lit("current").alias("leg"), "date_from", "date_to")
-    prev = periods.select(
-        "request_id",
-        "store_id",
-        F.lit("previous").alias("leg"),
-        F.col("prev_from").alias("date_from"),
-        F.col("prev_to").alias("date_to"),
-    )
-    return cur.unionByName(prev)
-
-
-def calendar_days(spark, start: str, end: str) -> DataFrame:
-    """Every date from start to end inclusive, as column ``date``."""
-    return spark.range(1).select(
-        F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date")
-    )
-
-
-def calendar_months(spark, start: str, end: str) -> DataFrame:
-    """First day of every month from start's month to end's month."""
-    return spark.range(1).select(
-        F.explode(
-            F.sequence(
-                F.trunc(F.lit(start).cast("date"), "month"),
-                F.trunc(F.lit(end).cast("date"), "month"),
-                F.expr("interval 1 month"),
-            )
-        ).alias("month")
-    )

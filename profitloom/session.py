@@ -47,11 +47,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared checkpoint folder."""
-    return "/".join([checkpoint_root(spark), *parts])
-
-
 def local_test_session(cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """Session for tests and local runs: small shuffle fan-out, no UI, and a
     fresh local checkpoint folder unless one is given."""

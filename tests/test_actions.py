@@ -109,3 +109,18 @@ def test_tenants_and_connections(spark):
     fb = c[("s1", "facebook")]
     assert fb["status"] == "connecting" and fb["last_synced_at"] is None and fb["ad_account_id"] == "act_123"
     assert fb["detail"] == "token expired"
+
+
+def test_provisioned_tables_and_rerun(spark):
+    profiles = table(spark, "profiles", [])
+    log = table(spark, "app_actions", [
+        act(1, "signup", {"email": "cy@x.example", "raw_user_meta_data": "{}"}, store=None, user="u9"),
+    ])
+    tenants = actions.provision_tenants(log, profiles)
+    out = actions.provisioned_tables(tenants)
+    assert {k: v.count() for k, v in out.items()} == {"accounts": 1, "profiles": 1, "shops": 1, "shop_settings": 1}
+    s = out["shop_settings"].first()
+    assert s["shipping_mode"] == "none" and s["gateway_fee_percent_fallback"] == D("0.029")
+    assert out["shops"].first()["name"] == "cy"
+    # a rerun after the new profiles are stored provisions nothing
+    assert actions.provision_tenants(log, profiles.unionByName(out["profiles"])).count() == 0

@@ -184,3 +184,25 @@ def test_typed_load_applies_table_defaults(spark, tmp_path):
     lines.write.parquet(str(tmp_path / "order_lines.parquet"))
     r = load_table(spark, str(tmp_path), "order_lines", defaults=True).first()
     assert r["quantity"] == 1 and r["unit_price"] == 0 and r["unit_cost"] == 0 and r["product_id"] is None
+
+
+def test_quarantine_split_and_write(spark, tmp_path):
+    from profitloom.sources.tables import split_shop_orders, write_split
+
+    shops = table(spark, "shops", [dict(store_id="s1", account_id="a", name="n", currency="GBP", revenue_goal=D(0),
+                                        created_at=ts("2026-01-01T00:00:00Z"))])
+    base = dict(fetched_at=ts("2026-06-01T00:00:00Z"), processed_at=ts("2026-06-01T23:30:00-03:00"))
+    orders = table(spark, "shop_orders", [
+        dict(order_id="ok", store_id="s1", total=None, currency=None, **base),
+        dict(order_id="dup", store_id="s1", **base), dict(order_id="dup", store_id="s1", **base),
+        dict(order_id=None, store_id="s1", **base), dict(order_id="x", store_id="nope", **base),
+        dict(order_id="y", store_id=None, **base),
+    ])
+    clean, bad = split_shop_orders(orders, shops)
+    (row,) = clean.collect()
+    assert row["order_id"] == "ok" and row["total"] == 0 and row["currency"] == "GBP"
+    assert row["order_date"] == day("2026-06-02")
+    reasons = sorted(r["reason"] for r in bad.collect())
+    assert reasons == ["duplicate_order_id", "duplicate_order_id", "null_order_id", "null_store_id", "unknown_store_id"]
+    write_split(clean, bad, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path / "shop_orders_quarantine.parquet")).count() == 5
