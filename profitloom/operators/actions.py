@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from profitloom.functions.parsing import iso_date, js_trim, try_decimal
+from profitloom.functions.parsing import iso_date, js_trim
 from profitloom.operators.ids import stable_id
 from profitloom.operators.settings import DEFAULT_FEE_RATE
 from profitloom.schemas import ACTION_PAYLOAD, ADJUSTMENT_COLUMNS, SETTINGS_COLUMNS, SHOP_COLUMNS, VARIANT_COLUMNS
