@@ -124,3 +124,14 @@ def test_provisioned_tables_and_rerun(spark):
     assert out["shops"].first()["name"] == "cy"
     # a rerun after the new profiles are stored provisions nothing
     assert actions.provision_tenants(log, profiles.unionByName(out["profiles"])).count() == 0
+
+
+def test_batch_runs_write_new_snapshots(spark, sf001, tmp_path):
+    from profitloom.plans import batch
+
+    out = batch.run_action_log(spark, sf001, str(tmp_path / "actions"))
+    assert out["variants"].filter("cost_source = 'manual'").count() > 0
+    synced = batch.run_sync(spark, sf001, str(tmp_path / "sync"))
+    assert synced["order_lines"].select("line_id").distinct().count() == synced["order_lines"].count()
+    typed = batch.run_typed_load(spark, sf001, str(tmp_path / "typed"))
+    assert typed.count() > 0
