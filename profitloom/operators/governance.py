@@ -27,20 +27,23 @@ def _count(df: DataFrame, table: str, rule: str) -> DataFrame:
     )
 
 
-def pk_violations(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key is null or shared with another row."""
+def pk_violation_count(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One-row frame: rows whose key is null or shared with another row, in one
+    grouping by key (map-side partial counts) and one global sum."""
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    shared = df.filter(~null_key).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    return df.filter(null_key).select(*keys).unionByName(
-        df.filter(~null_key).join(shared.select(*keys), keys, "left_semi").select(*keys)
-    )
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    bad = F.when(null_key | (F.col("_n") > 1), F.col("_n")).otherwise(F.lit(0))
+    return per_key.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Count per table and rule the rows the source database would reject:
     'pk' (null or duplicate key), 'fk_store', 'fk_order', 'fk_product'.  Every
     rule is reported, zero counts included."""
-    parts = [_count(pk_violations(tables[t], k), t, "pk") for t, k in PRIMARY_KEYS.items()]
+    parts = [
+        pk_violation_count(tables[t], k).select(F.lit(t).alias("table_name"), F.lit("pk").alias("rule"), "violations")
+        for t, k in PRIMARY_KEYS.items()
+    ]
     shops = tables["shops"].select("store_id").filter(F.col("store_id").isNotNull())
     for t in STORE_CHILDREN:
         orphans = tables[t].filter(F.col("store_id").isNotNull()).join(shops, "store_id", "left_anti")
