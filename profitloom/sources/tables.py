@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from profitloom.schemas import table_schema
+from profitloom.functions.columns import order_date
+from profitloom.schemas import ORDER_COLUMNS, TABLE_DEFAULTS, table_schema
 
 
 def table_path(root: str, name: str) -> str:
@@ -20,8 +22,6 @@ def load_table(spark: SparkSession, root: str, name: str, defaults: bool = False
 
 def with_defaults(name: str, df: DataFrame) -> DataFrame:
     """Replace nulls by the table's column defaults, keeping each column's type."""
-    from profitloom.schemas import TABLE_DEFAULTS
-
     fills = TABLE_DEFAULTS.get(name, {})
     if not fills:
         return df
@@ -37,7 +37,6 @@ class TableSet:
 
     Dates in every job are UTC dates of instants, so the session time zone is
     set to UTC when a job opens its tables."""
-
     def __init__(self, spark: SparkSession, root: str):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
@@ -65,11 +64,6 @@ def split_shop_orders(orders: DataFrame, shops: DataFrame) -> tuple[DataFrame, D
     order_date, and set aside rows that break the table's keys: a null
     order_id, an order_id that occurs more than once (every copy), or a null or
     unknown store_id.  Returns (typed rows, quarantined rows with ``reason``)."""
-    from pyspark.sql import functions as F
-
-    from profitloom.functions.columns import order_date
-    from profitloom.schemas import ORDER_COLUMNS
-
     dup = orders.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("_copies"))
     known = shops.select("store_id", F.lit(True).alias("_known")).dropDuplicates(["store_id"])
     o = orders.join(dup, "order_id", "left").join(known, "store_id", "left")
