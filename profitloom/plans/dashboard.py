@@ -16,6 +16,7 @@ from profitloom.sources.tables import TableSet
 
 class DashboardInputs:
     """The shared building blocks of the dashboard jobs over one folder."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.t = TableSet(spark, root)
 
