@@ -37,6 +37,7 @@ class TableSet:
 
     Dates in every job are UTC dates of instants, so the session time zone is
     set to UTC when a job opens its tables."""
+
     def __init__(self, spark: SparkSession, root: str):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
