@@ -120,3 +120,26 @@ def test_order_stream_equal_fetch_times_resolve_as_the_batch_does(spark, tmp_pat
     (streamed,) = store.read("shop_orders", store.latest()).collect()
     (batch,) = merges.sync_orders(initial["shop_orders"], pages(spark, [later_page, earlier_page])).collect()
     assert streamed["total"] == batch["total"] == D(50)
+
+
+def test_refund_stream_records_each_refund_once(spark, tmp_path):
+    from profitloom.streaming import refunds
+
+    def order(oid, total, current):
+        return {"id": oid, "name": "#1", "created_at": "2026-06-01T10:00:00Z", "financial_status": "refunded",
+                "currency": "GBP", "total_price": total, "current_total_price": current, "total_tax": "0",
+                "payment_gateway_names": [], "line_items": []}
+
+    first = page(1, "orders", {"orders": [order("A", "100", "60"), order("B", "50", "50")]}, "2026-06-02T00:00:00Z")
+    deliveries = [
+        [first],
+        [first],  # the same page landed twice
+        [page(2, "orders", {"orders": [order("A", "100", "0")]}, "2026-06-05T00:00:00Z")],
+    ]
+    landing = str(tmp_path / "landing")
+    land(spark, landing, deliveries)
+    empty = spark.createDataFrame([], "store_id string, refund_id string, order_id string, created_at timestamp, "
+                                      "amount decimal(12,2)")
+    store = refunds.stream_refund_events(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), empty)
+    rows = sorted((r["order_id"], r["amount"]) for r in store.read("refunds", store.latest()).collect())
+    assert rows == [("A", D(40)), ("A", D(100))]
