@@ -261,7 +261,8 @@ def ingest_ad_days(pages: DataFrame) -> DataFrame:
         "store_id",
         "date",
         "spend",
-        F.coalesce(F.size("actions"), F.lit(0)).cast("int").alias("n_actions"),
+        # size(null) is -1 or null depending on the session; an absent array counts 0
+        F.when(F.col("actions").isNull(), F.lit(0)).otherwise(F.size("actions")).cast("int").alias("n_actions"),
         "sync_id",
         "fetched_at",
     )
