@@ -90,3 +90,20 @@ def test_distributed_rank_equals_window_rank(spark):
         for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("store_id").orderBy(*order))).collect()
     }
     assert got == want
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, sf001):
+    from profitloom.plans import feeds
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    out = {}
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            out[mode] = [
+                sorted(tuple(r) for r in job(spark, sf001).collect())
+                for job in (feeds.ingest_ad_days, feeds.convert_ad_spend, dashboard.store_dashboard)
+            ]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert out["true"] == out["false"]
