@@ -143,3 +143,20 @@ def test_refund_stream_records_each_refund_once(spark, tmp_path):
     store = refunds.stream_refund_events(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), empty)
     rows = sorted((r["order_id"], r["amount"]) for r in store.read("refunds", store.latest()).collect())
     assert rows == [("A", D(40)), ("A", D(100))]
+
+
+def test_order_stream_skips_tables_a_batch_cannot_change(spark, tmp_path):
+    from profitloom.streaming import orders
+
+    body = {"orders": [{"id": "A", "name": "#1", "created_at": "2026-06-01T10:00:00Z", "financial_status": "paid",
+                        "currency": "GBP", "total_price": "10", "total_tax": "0", "payment_gateway_names": [],
+                        "line_items": []}]}
+    initial = {"products": table(spark, "products", []), "variants": table(spark, "variants", []),
+               "shop_orders": table(spark, "shop_orders", []), "order_lines": table(spark, "order_lines", [])}
+    landing = str(tmp_path / "landing")
+    land(spark, landing, [[page(1, "orders", body, "2026-06-02T00:00:00Z")],
+                          [page(2, "ad_insights", insights([("2026-06-01", "5")]), "2026-06-03T00:00:00Z")]])
+    store = orders.stream_order_upserts(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), initial)
+    assert store.latest() == 2
+    assert store._written("shop_orders") == [0, 1] and store._written("products") == [0]
+    assert [r["order_id"] for r in store.read("shop_orders", 2).collect()] == ["A"]
