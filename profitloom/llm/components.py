@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profitloom.llm.storage import staged
 
 
+def spanning_roots(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` nodes the smallest node linked with it, directly or not."""
+    root = np.arange(n)
+    while True:
+        before = root.copy()
+        np.minimum.at(root, i, before[j])
+        np.minimum.at(root, j, before[i])
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (the smallest node reachable) for every node of
     ``edges`` (``a``, ``b``, both long; direction, repeats and loops are free).

@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitloom.llm.storage import with_text
+
 WINDOW = 96
 HIDDEN = 8
 LETTER = re.compile(r"[^\W\d_]")
@@ -196,7 +198,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, columns: list[str]
     A null text, or one without a letter, is ``und`` with score 0."""
     from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-    rows = docs.select(*columns, F.col("text").alias("_read"))
+    rows, place = with_text(docs, columns)
     schema = StructType([*docs.select(*columns).schema, StructField("lang_pred", StringType()),
                          StructField("score", DoubleType())])
 
@@ -204,7 +206,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, columns: list[str]
         import pyarrow as pa
 
         for batch in batches:
-            texts = [as_bytes(x) for x in batch.column(len(columns)).to_pylist()]
+            texts = [as_bytes(x) for x in batch.column(place).to_pylist()]
             odds = model.document_probabilities(texts)
             best = odds.argmax(axis=1)
             names = [model.languages[k] if x else NO_LANGUAGE for k, x in zip(best, texts)]

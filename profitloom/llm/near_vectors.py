@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.llm.components import connected_components
+from profitloom.llm.components import connected_components, spanning_roots
 from profitloom.llm.storage import staged
 from profitloom.llm.vectors import as_doubles, matrix, usable
 
@@ -56,18 +56,6 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray
     return i[keep], j[keep]
 
 
-def spanning_roots(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` nodes the smallest node linked with it, directly or not."""
-    root = np.arange(n)
-    while True:
-        before = root.copy()
-        np.minimum.at(root, i, before[j])
-        np.minimum.at(root, j, before[i])
-        root = root[root]
-        if (root == before).all():
-            return root
-
-
 def near_vector_groups(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``embeddings``.
 

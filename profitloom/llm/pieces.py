@@ -15,7 +15,8 @@ import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from profitloom.llm.storage import with_text
 
 SPACE = "\u2581"
 CACHED_WORDS = 300_000
@@ -217,6 +218,7 @@ def encode_pieces(docs: DataFrame, model: bytes, columns: list[str], with_ids: b
     from pyspark.sql.types import StructType
 
     shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model))
+    rows, place = with_text(docs, columns)
     made = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
     schema = StructType([*docs.select(*columns).schema, *StructType.fromDDL(made)])
 
@@ -227,7 +229,7 @@ def encode_pieces(docs: DataFrame, model: bytes, columns: list[str], with_ids: b
         names = pieces.names
         for batch in batches:
             counts, hashes, decoded, kept = [], [], [], []
-            for text in batch.column(len(columns)):
+            for text in batch.column(place):
                 ids = pieces.encode(text.as_py() or "")
                 counts.append(len(ids))
                 hashes.append(hashlib.sha256(",".join([names[i] for i in ids]).encode()).hexdigest())
@@ -239,7 +241,7 @@ def encode_pieces(docs: DataFrame, model: bytes, columns: list[str], with_ids: b
                 made.append(pa.array([x.to_numpy() for x in kept], pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(columns)], *made], schema.names)
 
-    return docs.select(*columns, F.col("text").alias("_read")).mapInArrow(encode, schema)
+    return rows.mapInArrow(encode, schema)
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

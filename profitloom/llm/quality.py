@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.llm.language_id import held_out
+from profitloom.llm.storage import with_text
 
 KINDS = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "lower": b"abcdefghijklmnopqrstuvwxyz", "digit": b"0123456789",
@@ -116,20 +117,21 @@ def score_quality(docs: DataFrame, model: PreferenceRanker, columns: list[str])
     Null and empty texts are scored like any other, by the features of an empty text."""
     from pyspark.sql.types import StructType
 
+    rows, place = with_text(docs, columns)
     schema = StructType([*docs.select(*columns).schema, *StructType.fromDDL("score double, predicted int")])
 
     def score(batches):
         import pyarrow as pa
 
         for batch in batches:
-            rows = np.array([features(x.as_py()) for x in batch.column(len(columns))])
-            scores = model.scores(rows) if len(rows) else np.zeros(0)
+            measured = np.array([features(x.as_py()) for x in batch.column(place)])
+            scores = model.scores(measured) if len(measured) else np.zeros(0)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[: len(columns)], pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
                 schema.names,
             )
 
-    return docs.select(*columns, F.col("text").alias("_read")).mapInArrow(score, schema)
+    return rows.mapInArrow(score, schema)
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

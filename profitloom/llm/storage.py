@@ -32,3 +32,9 @@ def file_system(uri: str):
         return fs.LocalFileSystem(), "/" + uri.lstrip("/")
     return fs.FileSystem.from_uri(uri)
 
+
+
+def with_text(docs: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
+    """``columns`` and, unless it is one of them, ``text``; and the place of ``text`` among them."""
+    rows = docs.select(*columns, *["text"] * ("text" not in columns))
+    return rows, rows.columns.index("text")
