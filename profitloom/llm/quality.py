@@ -100,10 +100,9 @@ def train_quality_model(labelled: DataFrame, sample_rows: int = 20_000) -> Prefe
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(made, pa.list_(pa.float64()))], ["q", "x"])
 
     found = (
-        rows.withColumn("_h", F.xxhash64("text"))
-        .join(F.broadcast(picked), (F.col("_h") == picked["_h"]) & (F.col("quality") == picked["_q"]), "left_semi")
-        .dropDuplicates(["_h", "quality"])
-        .select("text", F.col("quality").cast("int")).mapInArrow(measure, "q int, x array<double>").toPandas()
+        rows.select("text", F.xxhash64("text").alias("_h"), F.col("quality").alias("_q"))
+        .join(F.broadcast(picked), ["_h", "_q"], "left_semi").dropDuplicates(["_h", "_q"])
+        .select("text", F.col("_q").cast("int")).mapInArrow(measure, "q int, x array<double>").toPandas()
     )
     width = len(features(""))
     x = np.array(found["x"].tolist()).reshape(-1, width)
