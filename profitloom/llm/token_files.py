@@ -160,7 +160,7 @@ def read_token_files(shards: DataFrame, with_ids: bool = False) -> DataFrame:
                             ["doc_id", "start", "n_tokens", "ids_crc32", *["ids"] * with_ids],
                         )
 
-    return shards.repartition(max(1, shards.count()), "shard").mapInArrow(read, made)
+    return shards.repartition(max(1, shards.count())).mapInArrow(read, made)
 
 
 def document_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:

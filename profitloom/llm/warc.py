@@ -215,7 +215,7 @@ def read_archives(spark: SparkSession, index: DataFrame, payloads: bool = True)
                             })
                         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return archives.select("archive").repartition(many, "archive").mapInArrow(read, RECORD_SCHEMA)
+    return archives.select("archive").repartition(many).mapInArrow(read, RECORD_SCHEMA)
 
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
