@@ -16,7 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.llm.storage import with_text
+from profitloom.llm.storage import shared_object, with_text
 
 SPACE = "\u2581"
 CACHED_WORDS = 300_000
@@ -217,7 +217,7 @@ def encode_pieces(docs: DataFrame, model: bytes, columns: list[str], with_ids: b
     text counts as empty: no ids.  ``model`` is a serialized SentencePiece model; its tables are built once and sent to each executor."""
     from pyspark.sql.types import StructType
 
-    shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model))
+    shared = shared_object(docs.sparkSession, PieceModel(model))
     rows, place = with_text(docs, columns)
     made = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
     schema = StructType([*docs.select(*columns).schema, *StructType.fromDDL(made)])
@@ -225,7 +225,7 @@ def encode_pieces(docs: DataFrame, model: bytes, columns: list[str], with_ids: b
     def encode(batches):
         import pyarrow as pa
 
-        pieces = shared.value
+        pieces = shared()
         names = pieces.names
         for batch in batches:
             counts, hashes, decoded, kept = [], [], [], []

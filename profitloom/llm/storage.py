@@ -34,6 +34,25 @@ def file_system(uri: str):
 
 
 
+def shared_object(spark: SparkSession, value):
+    """Send ``value`` to the executors once; returns a function that gives it inside tasks.
+
+    A Python worker unpacks it once and keeps it, with what the object remembers, for its later tasks."""
+    import pickle
+
+    from pyspark import cloudpickle
+
+    held = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def get():
+        own = held.value
+        if "value" not in own:
+            own["value"] = pickle.loads(own.pop("packed"))
+        return own["value"]
+
+    return get
+
+
 def with_text(docs: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
     """``columns`` and, unless it is one of them, ``text``; and the place of ``text`` among them."""
     rows = docs.select(*columns, *["text"] * ("text" not in columns))

@@ -16,40 +16,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from profitloom.llm.storage import file_system, new_folder, staged
+from profitloom.llm.storage import file_system, new_folder, shared_object, staged
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but the apostrophe, which begins word endings
+# Byte-level models write bytes as letters: those that print as themselves, the others from U+0100 on.
+_HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
 
 
 class WordTokenizer:
-    """Encodes whole texts with a ``tokenizers`` file that drops white space.
+    """Encodes whole texts with a byte-level ``tokenizers`` file that drops white space and letter case.
 
-    Spaces and line breaks separate tokens for good, so the words between them are encoded
-    on their own, and the ids of frequent words are remembered as bytes."""
+    Spaces and line breaks separate tokens for good, and so does the end of a word's last run of letters or
+    digits before closing marks.  The parts between are encoded on their own, and the ids of
+    frequent words and parts are remembered as bytes."""
 
     def __init__(self, serialized: str, dtype: str):
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(serialized)
-        self.tokenizer.encode_special_tokens = False
         self.dtype = dtype
         self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text in the shard's integer type, without special tokens added."""
-        import numpy as np
-
-        words = self.words
+        words, parts = self.words, self.parts
         if len(words) > CACHED_WORDS:
             words.clear()
+        if len(parts) > CACHED_WORDS:
+            parts.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for parts in split for word in parts if word not in words})
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                words[word] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join([words[word] for word in parts]) for parts in split]
+        cut = {word: word_parts(word) for own in split for word in own if word not in words}
+        self._encode_parts(list({part for pair in cut.values() for part in pair if part not in parts}))
+        for word, (stem, marks) in cut.items():
+            words[word] = parts[stem] + parts[marks]
+        return [b"".join([words[word] for word in own]) for own in split]
+
+    def _encode_parts(self, new: list[str]) -> None:
+        """Remember the ids of parts.  Plain Latin letters need no normalising or splitting: they go straight
+        to the merge model, byte by byte in its own alphabet."""
+        import numpy as np
+
+        merge, rest = self.tokenizer.model.tokenize, []
+        for part in new:
+            if part.isalpha() and (part.isascii() or max(part) < "\u0100"):
+                ids = [x.id for x in merge(part.lower().encode().decode("latin-1").translate(BYTE_LETTERS))]
+                self.parts[part] = np.array(ids, self.dtype).tobytes()
+            else:
+                rest.append(part)
+        for at in range(0, len(rest), 10_000):
+            some = rest[at : at + 10_000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.parts[part] = np.array(found.ids, self.dtype).tobytes()
+
+
+def word_parts(word: str) -> tuple[str, str]:
+    """A word up to its last letter or digit, in lower case if it is ASCII, and the marks after it."""
+    stem = word.rstrip(MARKS)
+    if "<|" in word or not stem or not stem[-1].lower()[-1].isalnum():
+        return word, ""
+    return stem.lower() if stem.isascii() else stem, word[len(stem) :]
 
 
 def token_type(serialized: str) -> str:
@@ -73,7 +101,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     spark = docs.sparkSession
     folder = folder or new_folder(spark, "token-files")
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dtype, shared = token_type(tokenizer), spark.sparkContext.broadcast(tokenizer)
+    dtype = token_type(tokenizer)
+    shared = shared_object(spark, WordTokenizer(tokenizer, dtype))
     schema = "shard string, dtype string, first_doc long, n_docs long, n_ids long"
 
     def write(batches):
@@ -84,7 +113,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
         first, n_docs, at, end = None, 0, 0, np.array([end_id], dtype).tobytes()
         for batch in batches:
             if words is None:
-                words = WordTokenizer(shared.value, dtype)
+                os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
+                words = shared()
                 fs, path = file_system(shard)
                 fs.create_dir(path, recursive=True)
                 outs = {name: fs.open_output_stream(f"{path}/{name}") for name in ("ids", "offsets", "docs")}
