@@ -35,8 +35,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score like those labelled good in the ``labels`` table."""
     rows, names, restored = _aside(docs)
-    labelled = quality.labelled_documents(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score_quality(rows, quality.train_quality_model(labelled), names).where("predicted = 1").select(restored)
+    model = quality.train_quality_model(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return quality.score_quality(rows, model, names).where("predicted = 1").select(restored)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

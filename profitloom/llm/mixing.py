@@ -11,7 +11,7 @@ source's permuted draws and shuffle their documents locally.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -89,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total:
 
     block = F.pmod(F.col("_place"), F.lit(blocks)).cast("int")
     in_order = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    cuts = spark.createDataFrame(pd.DataFrame({"_key": sources["_key"], "_rest": rest}))
+    cuts = spark.createDataFrame(pa.table({"_key": sources["_key"].tolist(), "_rest": rest}))
     last = (
         small.groupBy("_key", block.alias("_block")).agg(F.sum("size").alias("_words"))
         .withColumn("_before", F.coalesce(F.sum("_words").over(in_order), F.lit(0)))
@@ -109,10 +109,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total:
         for b, own in enumerate(shard.reshape(-1, blocks).T.tolist()):
             plan.append((key, b, int(sizes[k]), float(targets[k]), int(rounds[k]), [s for s in own if s >= 0],
                          left if b == cut_block[k] else None))
-    planned = spark.createDataFrame(
-        pd.DataFrame(plan, columns=["_key", "_block", "source_size", "target", "_rounds", "_shards", "_left"]).astype(
-            {"_left": "Int64"}),
-        "_key string, _block int, source_size long, target double, _rounds int, _shards array<int>, _left long")
+    names = ["_key", "_block", "source_size", "target", "_rounds", "_shards", "_left"]
+    kinds = [pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.int32(), pa.list_(pa.int32()), pa.int64()]
+    planned = spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(zip(*plan), kinds)], names))
 
     joined = sized.withColumn("_block", block).join(F.broadcast(planned), ["_key", "_block"])
     # Only the block in which a source's quota ends is taken in order, up to the word.

@@ -81,33 +81,31 @@ class PreferenceRanker:
         return cls(mean, scale, weights, float(np.quantile(strength, 1 - good.mean())))
 
 
-def train_quality_model(labelled: DataFrame, sample_rows: int = 20_000) -> PreferenceRanker:
-    """Learn from ``text`` and ``quality`` (1 good, 0 bad; null rows are left out).
+def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> PreferenceRanker:
+    """Learn from the ``text`` of ``docs`` whose doc_id has a ``quality`` (1 good, 0 bad) in ``labels``.
 
-    At most ``sample_rows`` rows, those with the smallest text hashes, each text once, bound what
-    reaches the driver; of these only the features of the whole texts do."""
-    rows = labelled.where("quality in (0, 1)")
+    At most ``sample_rows`` labels, those with the smallest doc_id hashes outside the held-out third, bound what is
+    broadcast and what reaches the driver: the features of those whole texts, equal ones once."""
     picked = (
-        rows.select(F.xxhash64("text").alias("_h"), F.col("quality").alias("_q")).distinct()
-        .orderBy(F.hash("_h"), "_h", "_q").limit(sample_rows)
+        labels.where(F.col("quality").isin(0, 1) & ~held_out("doc_id", 3, 1))
+        .select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("_q")).distinct()
+        .orderBy(F.xxhash64("_id"), "_id", "_q").limit(sample_rows)
     )
 
     def measure(batches):
         import pyarrow as pa
 
         for batch in batches:
-            made = [features(x).tolist() for x in batch.column(0).to_pylist()]
+            made = [features(x.as_py()).tolist() for x in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(made, pa.list_(pa.float64()))], ["q", "x"])
 
     found = (
-        rows.select("text", F.xxhash64("text").alias("_h"), F.col("quality").alias("_q"))
-        .join(F.broadcast(picked), ["_h", "_q"], "left_semi").dropDuplicates(["_h", "_q"])
-        .select("text", F.col("_q").cast("int")).mapInArrow(measure, "q int, x array<double>").toPandas()
+        docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("text", "_q")
+        .mapInArrow(measure, "q int, x array<double>").toPandas()
     )
-    width = len(features(""))
-    x = np.array(found["x"].tolist()).reshape(-1, width)
-    order = np.lexsort([*x.T, found["q"].to_numpy(int)])  # the model must not depend on the order of arrival
-    return PreferenceRanker.fit(x[order], found["q"].to_numpy(int)[order] == 1)
+    rows = np.array([[q, *x] for q, x in zip(found["q"], found["x"])]).reshape(-1, 1 + len(features("")))
+    rows = np.unique(rows, axis=0)  # also an order that does not depend on arrival
+    return PreferenceRanker.fit(rows[:, 1:], rows[:, 0] == 1)
 
 
 def score_quality(docs: DataFrame, model: PreferenceRanker, columns: list[str]) -> DataFrame:
@@ -133,15 +131,8 @@ def score_quality(docs: DataFrame, model: PreferenceRanker, columns: list[str])
     return rows.mapInArrow(score, schema)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled rows outside the held-out third: ``text`` and ``quality``."""
-    known = labels.where("quality is not null").select(F.col("doc_id").alias("_id"), "quality")
-    return docs.select("doc_id", "text").where(~held_out("doc_id", 3, 1)).join(
-        known, F.col("doc_id") == F.col("_id")).select("text", "quality")
-
-
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every row of ``documents``, learned from two thirds of the labels."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    model = train_quality_model(labelled_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    model = train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_quality(docs.withColumn("held_out", held_out("doc_id", 3, 1)), model, ["doc_id", "held_out"])
