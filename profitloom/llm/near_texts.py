@@ -20,6 +20,7 @@ from profitloom.llm.token_files import slices
 TILE_ROWS = 1024
 # Three standard deviations of the estimate at the threshold.
 MARGIN = 0.055
+FILTER_BITS = 1 << 24
 
 
 def signatures(docs: DataFrame) -> DataFrame:
@@ -46,6 +47,23 @@ def signatures(docs: DataFrame) -> DataFrame:
         "doc is not null").mapInArrow(sign, "doc long, a long, b long, bands array<long>, sketch binary")
 
 
+def among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows whose ``node`` is one of ``nodes``.
+
+    A bitmap of hashed nodes, ``FILTER_BITS`` bits however many there are, is broadcast first, so that
+    few of the other rows are shuffled for the exact join."""
+    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    marks = nodes.groupBy(F.bitmap_bucket_number(slot).alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0
+    return (
+        rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("_part")).where(marked)
+        .drop("_part", "_bits").join(nodes, "node", "left_semi")
+    )
+
+
 def tiles(members: DataFrame, payload: DataFrame) -> DataFrame:
     """Rows of ``members`` (``key``, ``p``, ``q``, ``part``, ``node``) with the node's payload, each tile's rows together."""
     many = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -95,10 +113,9 @@ def near_text_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
     compared in tiles by several tasks, and tasks return at most one link per text and tile, never all pairs."""
     signed = staged(signatures(docs), "signatures")
     classes = signed.groupBy("a", "b").agg(F.min("doc").alias("node"))
-    distinct = staged(
-        signed.join(classes, ["a", "b"]).where("doc = node").select("node", "bands", "sketch"), "distinct-signatures")
-    sketches = distinct.select("node", "sketch")
-    spread = distinct.select("node", F.explode("bands").alias("key"))
+    sketches = signed.select(F.col("doc").alias("node"), "sketch")
+    spread = signed.select("doc", "a", "b", "bands").join(classes, ["a", "b"]).where("doc = node").select(
+        "node", F.explode("bands").alias("key"))
     shared = spread.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / TILE_ROWS).cast("int")
     part = F.pmod(F.xxhash64("node", "key"), F.col("_parts")).cast("int")
@@ -149,10 +166,11 @@ def near_text_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
                 cells, counts = shingle_cells(some.column(1).to_pylist())
                 sets = np.split(cells, np.cumsum(counts)[:-1])
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0), pa.array([np.sort(x).tobytes() for x in sets], pa.binary())], ["node", "cells"])
+                    [some.column(0), pa.array([np.unique(x.astype("<u4")).tobytes() for x in sets], pa.binary())], ["node", "cells"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text")).join(
-        unsure.select("node").distinct(), "node", "left_semi").mapInArrow(weigh, "node long, cells binary")
+    texts = among(
+        docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text")),
+        unsure.select("node").distinct()).mapInArrow(weigh, "node long, cells binary")
 
     def settle(batches):
         """Links between groups that the shingles themselves confirm, most likely pairs first."""
@@ -161,7 +179,7 @@ def near_text_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
         for (_, p, q), (part, nodes, groups, sketch, cells) in runs(batches, 5):
             i, j, share = near_estimates(
                 np.frombuffer(b"".join(sketch), np.uint8).reshape(len(nodes), -1), np.array(part), p != q, least - MARGIN)
-            sets, group, links = [np.frombuffer(x, np.uint64) for x in cells], np.array(groups), []
+            sets, group, links = [np.frombuffer(x, "<u4") for x in cells], np.array(groups), []
             for k in np.argsort(-share, kind="stable"):
                 a, b = i[k], j[k]
                 if group[a] == group[b]:
@@ -173,10 +191,9 @@ def near_text_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], ["a", "b"])
 
-    settled = (
+    settled = staged(
         tiles(unsure, sketches.join(texts, "node")).select("key", "p", "q", "part", "node", "component", "sketch", "cells")
-        .mapInArrow(settle, "a long, b long")
-    )
+        .mapInArrow(settle, "a long, b long"), "settled-links")
     groups = connected_components(sure.select(F.col("node").alias("a"), F.col("component").alias("b")).union(settled))
     named = (
         signed.select("doc", "a", "b").distinct().join(classes, ["a", "b"]).join(groups, "node", "left")
