@@ -48,10 +48,10 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Rows whose ``node`` is one of ``nodes``.
+    """Rows whose ``node`` is one of ``nodes``, and a few others whose hash equals one of theirs.
 
-    A bitmap of hashed nodes, ``FILTER_BITS`` bits however many there are, is broadcast first, so that
-    few of the other rows are shuffled for the exact join."""
+    A bitmap of hashed nodes, ``FILTER_BITS`` bits however many there are, is broadcast, so that later
+    joins shuffle little else."""
     slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
     marks = nodes.groupBy(F.bitmap_bucket_number(slot).alias("_part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
@@ -60,7 +60,7 @@ def among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     marked = byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0
     return (
         rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("_part")).where(marked)
-        .drop("_part", "_bits").join(nodes, "node", "left_semi")
+        .drop("_part", "_bits")
     )
 
 
