@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.llm.storage import with_text
+from profitloom.llm.storage import slices, with_text
 
 WINDOW = 96
 HIDDEN = 8
@@ -205,7 +205,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, columns: list[str]
     def label(batches):
         import pyarrow as pa
 
-        for batch in batches:
+        for batch in (some for whole in batches for some in slices(whole)):
             texts = [as_bytes(x) for x in batch.column(place).to_pylist()]
             odds = model.document_probabilities(texts)
             best = odds.argmax(axis=1)

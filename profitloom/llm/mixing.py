@@ -21,8 +21,8 @@ from profitloom.llm.storage import staged
 # Bounds on what the driver plans and broadcasts: blocks of all sources, and quotas of shards.
 MOST_BLOCKS = 1 << 19
 BLOCKS_OF_SOURCE = 1024
-SHARD_WORDS = 50_000_000
-MOST_SHARDS = 1024
+SHARD_WORDS = 2_000_000
+MOST_SHARDS = 1 << 14
 
 
 def fair_targets(sizes: np.ndarray, weights: np.ndarray, total: float, most: float) -> np.ndarray:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from profitloom.llm.components import connected_components, spanning_roots
 from profitloom.llm.shingles import COORDINATES, band_keys, dart_signatures, mix, shingle_cells, sketch_bytes
-from profitloom.llm.storage import staged
-from profitloom.llm.token_files import slices
+from profitloom.llm.storage import slices, staged
 
 TILE_ROWS = 1024
 # Three standard deviations of the estimate at the threshold.

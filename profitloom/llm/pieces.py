@@ -16,7 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.llm.storage import shared_object, with_text
+from profitloom.llm.storage import shared_object, slices, with_text
 
 SPACE = "\u2581"
 CACHED_WORDS = 300_000
@@ -227,7 +227,7 @@ def encode_pieces(docs: DataFrame, model: bytes, columns: list[str], with_ids: b
 
         pieces = shared()
         names = pieces.names
-        for batch in batches:
+        for batch in (some for whole in batches for some in slices(whole)):
             counts, hashes, decoded, kept = [], [], [], []
             for text in batch.column(place):
                 ids = pieces.encode(text.as_py() or "")

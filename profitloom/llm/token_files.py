@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from profitloom.llm.storage import file_system, new_folder, shared_object, staged
+from profitloom.llm.storage import file_system, new_folder, shared_object, slices, staged
 
 CACHED_WORDS = 500_000
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # ASCII marks but the apostrophe, which begins word endings
@@ -147,13 +147,6 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     return written.withColumn("base", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
 
 
-def slices(batch, most_bytes: int = 1 << 21):
-    """Row ranges of an Arrow batch with about ``most_bytes`` of data each."""
-    rows = max(1, int(batch.num_rows * most_bytes / max(batch.nbytes, 1)))
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
 def read_token_files(shards: DataFrame, with_ids: bool = False) -> DataFrame:
     """One row per document of the shards: ``doc_id``, its ``start`` among all ids, ``n_tokens``, the
     CRC-32 of its ids as 32-bit little-endian integers, and the ``ids`` themselves if asked for.
