@@ -137,7 +137,8 @@ def added_adjustments(actions: DataFrame) -> DataFrame:
     a non-zero amount.  The id is derived from the action (negated action_id),
     so a replay recognises rows it already added."""
     a = parsed_actions(actions, ("add_adjustment",)).filter(F.col("store_id").isNotNull())
-    amount = parse_amount(js_trim(F.col("p.amount")), 12, 2)
+    text = js_trim(F.col("p.amount"))
+    amount = parse_amount(text, 12, 2)
     rows = a.select(
         (-F.col("action_id")).cast("bigint").alias("adjustment_id"),
         "store_id",
@@ -145,20 +146,26 @@ def added_adjustments(actions: DataFrame) -> DataFrame:
         js_trim(F.coalesce(F.col("p.label"), F.lit(""))).alias("label"),
         amount.alias("amount"),
         F.col("at").alias("created_at"),
+        (parse_amount(text, 30, 12) != 0).alias("_counts"),
     )
-    return rows.filter(F.col("date").isNotNull() & F.col("amount").isNotNull() & (F.col("amount") != 0))
+    return rows.filter(F.col("date").isNotNull() & F.col("amount").isNotNull() & F.col("_counts")).drop("_counts")
 
 
 def apply_adjustment_actions(adjustments: DataFrame, actions: DataFrame) -> DataFrame:
     """Append valid adds and remove stored rows named by deletes (matching id
-    and store); invalid, zero or unmatched deletes do nothing."""
+    and store); invalid, zero or unmatched deletes do nothing.  An added row that
+    a delete names stays away, also when the same log is applied again."""
     d = parsed_actions(actions, ("delete_adjustment",))
     doomed = d.select(
         F.col("store_id"),
         parse_amount(js_trim(F.col("p.adjustment_id")), 38, 0).try_cast("bigint").alias("adjustment_id"),
     ).filter(F.col("adjustment_id").isNotNull() & (F.col("adjustment_id") != 0))
     kept = adjustments.join(doomed, ["adjustment_id", "store_id"], "left_anti")
-    fresh = added_adjustments(actions).join(kept.select("adjustment_id"), "adjustment_id", "left_anti")
+    fresh = (
+        added_adjustments(actions)
+        .join(kept.select("adjustment_id"), "adjustment_id", "left_anti")
+        .join(doomed, ["adjustment_id", "store_id"], "left_anti")
+    )
     return kept.select(*ADJUSTMENT_COLUMNS).unionByName(fresh.select(*ADJUSTMENT_COLUMNS))
 
 

@@ -88,6 +88,7 @@ def purge_cascade(tables: dict[str, DataFrame], deleted: dict[str, DataFrame]) -
         None if gone_shops is None else tables["shop_orders"].join(gone_shops, "store_id", "left_semi").select("order_id"),
     )
     out["order_lines"] = drop(out["order_lines"], gone_orders, "order_id")
+    out["shop_orders"] = drop(out["shop_orders"], keys("orders", "order_id"), "order_id")
     gone_products = union(
         keys("products", "product_id"),
         None if gone_shops is None else tables["products"].join(gone_shops, "store_id", "left_semi").select("product_id"),

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from profitloom.functions.columns import order_date
 from profitloom.operators import kpis, ledger, periods, reports
 from profitloom.operators.settings import effective_settings
 from profitloom.sources import feeds
@@ -34,8 +35,23 @@ class DashboardInputs:
 
     @cached_property
     def ledger(self) -> DataFrame:
+        """Ledger of the shop-days that some request asks for: other orders and
+        their lines are left out before lines are rolled up."""
         t = self.t
-        return ledger.fact_ledger(t.shop_orders, t.order_lines, t.ad_days, t.adjustments)
+        ranges = self.periods.selectExpr("store_id", "stack(2, date_from, date_to, prev_from, prev_to) AS (low, high)")
+        asked = ranges.where("low <= high").select(
+            F.col("store_id").alias("_store"), F.explode(F.sequence("low", "high")).alias("_date")).distinct()
+        orders = t.shop_orders.join(
+            asked, (F.col("store_id") == F.col("_store")) & (order_date() == F.col("_date")), "left_semi")
+        lines = t.order_lines.join(orders.select("order_id"), "order_id", "left_semi")
+        return ledger.fact_ledger(orders, lines, t.ad_days, t.adjustments)
+
+    @cached_property
+    def ad_ledger(self) -> DataFrame:
+        """Ledger of ad days alone."""
+        t = self.t
+        return ledger.fact_ledger(t.shop_orders.where("false"), t.order_lines.where("false"), t.ad_days,
+                                  t.adjustments.where("false"))
 
     def totals(self) -> DataFrame:
         return ledger.request_totals(self.periods, self.ledger, self.settings)
@@ -88,7 +104,7 @@ def dashboard_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_funnel(spark: SparkSession, root: str) -> DataFrame:
     d = DashboardInputs(spark, root)
-    return kpis.dashboard_funnel(d.totals())
+    return kpis.dashboard_funnel(ledger.request_totals(d.periods, d.ad_ledger, d.settings))
 
 
 def dashboard_currency(spark: SparkSession, root: str) -> DataFrame:

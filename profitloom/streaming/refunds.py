@@ -1,14 +1,13 @@
-"""Record refund events from a stream of landed order pages, once per refund.
+"""Record refunds from a stream of landed order pages, once per refund.
 
-A refund event is an order version whose derived refunded amount is above
-zero; its id is derived from (order_id, refunded amount), so the same refund
-seen again in a re-synced or twice-landed page is the same event.  Events are
-de-duplicated within a watermark on the page's fetched time and merged into
-the refunds table by id; they never feed profit figures."""
+Order pages carry an order's refunded total so far.  Each total above zero that
+an order ever had is one refund: its amount is the step from the next smaller
+total of that order.  Totals are merged by id, so pages that are re-synced, landed twice
+or landed months late record nothing twice and lose nothing; refunds never feed profit figures."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profitloom.operators.ids import stable_id
@@ -20,7 +19,7 @@ REFUND_COLUMNS = ["store_id", "refund_id", "order_id", "created_at", "amount"]
 
 
 def refund_events(pages: DataFrame) -> DataFrame:
-    """Refund events of order pages (batch or stream)."""
+    """Refunded totals of order pages (batch or stream), as ``amount``."""
     v = feeds.order_versions(pages).filter(F.col("refunded_amount") > 0)
     return v.select(
         "store_id",
@@ -31,28 +30,38 @@ def refund_events(pages: DataFrame) -> DataFrame:
     )
 
 
+def refund_steps(totals: DataFrame) -> DataFrame:
+    """Refunded totals to single refunds: each amount is the step from the order's next smaller total."""
+    smaller = F.lag("amount").over(Window.partitionBy("order_id").orderBy("amount"))
+    step = (F.col("amount") - F.coalesce(smaller, F.lit(0))).cast("decimal(12,2)")
+    return totals.withColumn("amount", step).select(*REFUND_COLUMNS)
+
+
+def refund_totals(refunds: DataFrame) -> DataFrame:
+    """Single refunds to the refunded totals of their orders."""
+    so_far = Window.partitionBy("order_id").orderBy("created_at", "refund_id").rowsBetween(Window.unboundedPreceding, 0)
+    return refunds.withColumn("amount", F.sum("amount").over(so_far).cast("decimal(12,2)")).select(*REFUND_COLUMNS)
+
+
 def stream_refund_events(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
-                         refunds: DataFrame, watermark: str = "30 days") -> SnapshotStore:
-    """Append each new refund id once to the refunds table under ``state_dir``."""
+                         refunds: DataFrame) -> SnapshotStore:
+    """Keep ``refunds``, and the ``refund_totals`` they derive from, current under ``state_dir``."""
     store = SnapshotStore(spark, state_dir)
     if store.latest() is None:
-        store.write({"refunds": refunds.select(*REFUND_COLUMNS)}, 0)
-    events = (
-        refund_events(landed_pages_stream(spark, landing_dir).filter(F.col("feed") == "orders"))
-        .withWatermark("created_at", watermark)
-        .dropDuplicatesWithinWatermark(["refund_id"])
-    )
+        store.write({"refunds": refunds.select(*REFUND_COLUMNS), "refund_totals": refund_totals(refunds)}, 0)
+    totals = refund_events(landed_pages_stream(spark, landing_dir).filter(F.col("feed") == "orders"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        prev = store.read("refunds", store.latest(before=version))
-        fresh = batch.select(*REFUND_COLUMNS).dropDuplicates(["refund_id"]).join(
-            prev.select("refund_id"), "refund_id", "left_anti"
-        )
-        store.write({"refunds": prev.unionByName(fresh)}, version)
+        known = store.read("refund_totals", store.latest(before=version))
+        merged = known.unionByName(batch.select(*REFUND_COLUMNS)).groupBy("order_id", "amount").agg(
+            F.min_by(F.struct("store_id", "refund_id"), "created_at").alias("_first"), F.min("created_at").alias("created_at")
+        ).select("_first.*", "order_id", "created_at", "amount").select(*REFUND_COLUMNS)
+        stored = store.put("refund_totals", merged, version)
+        store.write({"refunds": refund_steps(stored)}, version)
 
     query = (
-        events.writeStream.foreachBatch(handle)
+        totals.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

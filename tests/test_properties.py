@@ -79,17 +79,21 @@ def test_distributed_rank_equals_window_rank(spark):
 
     from profitloom.operators.ids import rank_within
 
-    # A made-up table where one group holds most rows, with ties and null titles.
-    rows = [("hot", i % 7, None if i % 11 == 0 else f"t{i % 13}", f"p{i:04d}") for i in range(600)]
-    rows += [(f"s{i % 5}", i % 3, f"t{i}", f"q{i:03d}") for i in range(40)]
-    df = spark.createDataFrame(rows, "store_id string, units_sold bigint, title string, product_id string")
+    # A made-up table where one group holds most rows, with ties and null titles, in several partitions.
+    n = F.col("id")
+    df = spark.range(0, 400_000, 1, 4).select(
+        F.when(n % 5 == 0, F.concat(F.lit("s"), n % 35)).otherwise("hot").alias("store_id"),
+        (F.xxhash64("id") % 50).alias("units_sold"),
+        F.when(n % 11 != 0, F.substring(F.sha1(n.cast("string")), 1, 3)).alias("title"),
+        n.cast("string").alias("product_id"),
+    )
     order = [F.col("units_sold").desc(), F.col("title").asc_nulls_last(), F.col("product_id").asc()]
-    got = {(r["store_id"], r["product_id"]): r["rank"] for r in rank_within(df, "store_id", order, partitions=6).collect()}
-    want = {
-        (r["store_id"], r["product_id"]): r["rank"]
-        for r in df.withColumn("rank", F.row_number().over(Window.partitionBy("store_id").orderBy(*order))).collect()
-    }
-    assert got == want
+    coarse = [(F.col("units_sold"), True), (F.substring("title", 1, 2), False)]
+    got = rank_within(df, "store_id", order, coarse)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("store_id").orderBy(*order)))
+    key = ["store_id", "product_id", "rank"]
+    assert got.count() == 400_000
+    assert got.select(*key).exceptAll(want.select(*key)).count() == 0
 
 
 def test_results_do_not_depend_on_ansi_mode(spark, sf001):

@@ -142,7 +142,7 @@ def test_refund_stream_records_each_refund_once(spark, tmp_path):
                                       "amount decimal(12,2)")
     store = refunds.stream_refund_events(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), empty)
     rows = sorted((r["order_id"], r["amount"]) for r in store.read("refunds", store.latest()).collect())
-    assert rows == [("A", D(40)), ("A", D(100))]
+    assert rows == [("A", D(40)), ("A", D(60))]
 
 
 def test_order_stream_skips_tables_a_batch_cannot_change(spark, tmp_path):
