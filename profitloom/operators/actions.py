@@ -173,17 +173,16 @@ def apply_adjustment_actions(adjustments: DataFrame, actions: DataFrame) -> Data
 
 
 def new_signups(actions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """First signup of each user not yet in profiles, with the workspace name:
-    the trimmed workspace_name from the metadata when non-empty, else the
-    email's part before the first '@'."""
+    """Users not yet in profiles with the workspace name of their first signup that
+    gives one: the trimmed workspace_name from the metadata when non-empty, else
+    the email's part before the first '@'."""
     a = parsed_actions(actions, ("signup",)).filter(F.col("user_id").isNotNull())
-    first = a.groupBy("user_id").agg(F.min_by(F.struct("p.email", "p.raw_user_meta_data"), action_order()).alias("_s"))
-    first = first.join(profiles.select("user_id"), "user_id", "left_anti")
-    meta = F.get_json_object("_s.raw_user_meta_data", "$.workspace_name")
-    ws = F.trim(meta)
-    local = F.split_part(F.col("_s.email"), F.lit("@"), F.lit(1))
+    ws = F.trim(F.get_json_object("p.raw_user_meta_data", "$.workspace_name"))
+    local = F.split_part(F.col("p.email"), F.lit("@"), F.lit(1))
     workspace = F.when(ws.isNotNull() & (ws != ""), ws).otherwise(F.when(local != "", local))
-    return first.select("user_id", workspace.alias("workspace")).filter(F.col("workspace").isNotNull())
+    named = a.withColumn("workspace", workspace).filter(F.col("workspace").isNotNull())
+    first = named.groupBy("user_id").agg(F.min_by("workspace", action_order()).alias("workspace"))
+    return first.join(profiles.select("user_id"), "user_id", "left_anti")
 
 
 def provision_tenants(actions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -231,7 +230,7 @@ def normalise_domain(c: Column) -> Column:
     """Shop domain: trim, drop the scheme and one trailing slash; an admin URL
     or a bare handle becomes <handle>.myshopify.com."""
     d = F.regexp_replace(F.regexp_replace(js_trim(c), r"^https?://", ""), r"/$", "")
-    admin = F.regexp_extract(d, r"^admin\.shopify\.com/store/([^/]+)$", 1)
+    admin = F.regexp_extract(d, r"admin\.shopify\.com/store/([^/]+)", 1)
     return (
         F.when(admin != "", F.concat(admin, F.lit(".myshopify.com")))
         .when((d != "") & ~d.contains("."), F.concat(d, F.lit(".myshopify.com")))

@@ -45,7 +45,7 @@ select o.store_id, o.provider,
        when 'disconnect' then 'disconnected' end as status,
   case when t.effective and t.stamp_action <> 'error' then t.stamp_at end as last_synced_at,
   r.detail,
-  case when regexp_full_match(d.d, 'admin\.shopify\.com/store/[^/]+') then regexp_extract(d.d, 'admin\.shopify\.com/store/([^/]+)', 1) || '.myshopify.com'
+  case when regexp_matches(d.d, 'admin\.shopify\.com/store/[^/]+') then regexp_extract(d.d, 'admin\.shopify\.com/store/([^/]+)', 1) || '.myshopify.com'
        when d.d <> '' and not contains(d.d, '.') then d.d || '.myshopify.com' else d.d end as domain,
   case when c.ad_account_id is null then null when starts_with(c.ad_account_id, 'act_') then c.ad_account_id
        else 'act_' || c.ad_account_id end as ad_account_id

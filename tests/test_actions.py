@@ -135,3 +135,15 @@ def test_batch_runs_write_new_snapshots(spark, sf001, tmp_path):
     assert synced["order_lines"].select("line_id").distinct().count() == synced["order_lines"].count()
     typed = batch.run_typed_load(spark, sf001, str(tmp_path / "typed"))
     assert typed.count() > 0
+
+
+def test_shop_domains_from_every_kind_of_text(spark):
+    from pyspark.sql import functions as F
+
+    from profitloom.operators.actions import normalise_domain
+
+    texts = {"acme": "acme.myshopify.com", "http://acme.myshopify.com/": "acme.myshopify.com", "": "",
+             "https://admin.shopify.com/store/acme": "acme.myshopify.com",
+             "https://admin.shopify.com/store/acme/settings/apps": "acme.myshopify.com"}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", normalise_domain(F.col("t"))).collect()
+    assert {t: d for t, d in rows} == texts
