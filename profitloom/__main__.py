@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import argparse
 
-from profitloom.plans import actions, catalog, dashboard, feeds, history
+from profitloom.plans import actions, batch, catalog, dashboard, feeds, history
 from profitloom.session import build_session
 
-MODULES = (dashboard, history, catalog, feeds, actions)
+MODULES = (dashboard, history, catalog, feeds, actions, batch)
 
 
 def find_job(name: str):

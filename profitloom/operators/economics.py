@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from profitloom.functions.columns import counted_status, order_date
@@ -134,6 +134,55 @@ def order_profit(orders: DataFrame, lines: DataFrame, settings: DataFrame) -> Da
     )
 
 
+def product_profit(orders: DataFrame, lines: DataFrame, products: DataFrame, settings: DataFrame) -> DataFrame:
+    """Profit per shop, product and month of counted, dated orders of known shops.
+
+    An order's revenue, fee, shipping and tax are shared among its lines by their
+    value; when the values add up to 0 or less, or there are no lines, they go to a null
+    product, so products always add up to the shop."""
+    s = settings.select("store_id", "shipping_mode", "shipping_value", "fee_rate")
+    priced = (
+        orders.select("order_id", "store_id", F.trunc(order_date(), "month").alias("month"), net_revenue().alias("revenue"),
+                      "transaction_fee", F.col("total_tax").cast("double").alias("tax"), counted_status().alias("_counted"))
+        .filter(F.col("_counted") & F.col("month").isNotNull()).join(s, "store_id")
+        .select("order_id", "store_id", "month", F.col("revenue").cast("double").alias("revenue"),
+                recorded_or_fallback_fee().alias("gateway_fees"), shipping_expr().alias("shipping"), "tax")
+    )
+    value = F.coalesce(F.col("unit_price") * F.col("quantity"), F.lit(0))
+    order = Window.partitionBy("order_id")
+    sold = lines.filter(F.col("order_id").isNotNull()).select(
+        "order_id", "product_id", "quantity", "unit_cost", value.alias("_value"), F.sum(value).over(order).alias("_all"),
+        F.row_number().over(order.orderBy("line_id")).alias("_no"),
+    )
+    shared = F.coalesce(F.col("_all") > 0, F.lit(False))
+    part = F.struct(
+        "product_id",
+        F.when(shared, F.col("_value").cast("double") / F.col("_all").cast("double")).otherwise(0.0).alias("share"),
+        F.coalesce(F.col("quantity").cast("bigint"), F.lit(0).cast("bigint")).alias("units"),
+        F.when(F.col("unit_cost") == 0, F.col("quantity").cast("bigint")).otherwise(0).alias("uncosted_units"),
+        F.coalesce((F.col("unit_cost") * F.col("quantity")).cast("decimal(22,2)"), F.lit(0).cast("decimal(22,2)")).alias("cogs"),
+    )
+    whole = F.struct(
+        F.lit(None).cast("string").alias("product_id"), F.lit(1.0).alias("share"), F.lit(0).cast("bigint").alias("units"),
+        F.lit(0).cast("bigint").alias("uncosted_units"), F.lit(0).cast("decimal(22,2)").alias("cogs"),
+    )
+    # The first row of an order whose amounts cannot be shared also carries them whole.
+    first = F.coalesce(F.col("_no") == 1, F.lit(True))
+    parts = F.when(~shared & first, F.array(part, whole)).otherwise(F.array(part))
+    amounts = ["revenue", "gateway_fees", "shipping", "tax"]
+    rows = priced.join(sold, "order_id", "left").select("store_id", "month", *amounts, F.explode(parts).alias("_part"))
+    sums = rows.groupBy("store_id", F.col("_part.product_id").alias("product_id"), "month").agg(
+        F.sum("_part.units").alias("units"),
+        F.sum("_part.uncosted_units").alias("uncosted_units"),
+        F.sum("_part.cogs").cast("double").alias("cogs"),
+        *[F.sum(F.col(c) * F.col("_part.share")).alias(c) for c in amounts],
+    )
+    return sums.join(products.select("product_id", "title"), "product_id", "left").select(
+        "store_id", "product_id", "month", "title", "units", "uncosted_units", "revenue", "cogs", "gateway_fees", "shipping",
+        "tax", (F.col("revenue") - F.col("cogs") - F.col("gateway_fees") - F.col("shipping") - F.col("tax")).alias("profit"),
+    )
+
+
 def classify_status(status="financial_status") -> tuple[F.Column, F.Column]:
     """Badge class and label of a raw status (compared exactly): the five
     known statuses get their label, any other non-empty text shows as it is,

@@ -10,11 +10,16 @@ order lines copy costs, and each merge reads the snapshot written before it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.operators import actions, merges
+from profitloom.operators import actions, ledger, merges
+from profitloom.operators.settings import effective_settings
+from profitloom.plans.history import HISTORY_END, HISTORY_START, daily_pnl_history
 from profitloom.schemas import TABLE_DDL
+from profitloom.session import checkpoint_root
 from profitloom.sources.tables import TableSet, load_table, split_shop_orders, table_path, write_split
 
 
@@ -74,3 +79,25 @@ def run_typed_load(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     clean, quarantined = split_shop_orders(t.shop_orders, t.shops)
     write_split(clean, quarantined, out_root)
     return spark.read.parquet(table_path(out_root, "shop_orders"))
+
+
+def restated_days(before: DataFrame, after: DataFrame, least: float = 0.005) -> DataFrame:
+    """Shop-days whose revenue or costs differ by ``least`` or more between two daily histories."""
+    figures = ("revenue", "costs", "profit")
+    old = before.select("store_id", "date", *[F.col(c).alias(f"{c}_before") for c in figures])
+    new = after.select("store_id", "date", *[F.col(c).alias(f"{c}_after") for c in figures])
+    moved = [F.abs(F.col(f"{c}_after") - F.col(f"{c}_before")) >= least for c in ("revenue", "costs")]
+    return old.join(new, ["store_id", "date"]).filter(moved[0] | moved[1]).select(
+        "store_id", "date", *[f"{c}_{side}" for c in figures for side in ("before", "after")])
+
+
+def full_sync(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Run the whole sync, write the updated tables under ``out_root`` (a new folder in the
+    shared checkpoint folder by default) and return the shop-days whose profit figures it restates."""
+    out_root = out_root or f"{checkpoint_root(spark)}/full-sync-{uuid.uuid4().hex}"
+    t = TableSet(spark, root)
+    new = run_sync(spark, root, out_root)
+    settings = effective_settings(t.shops, t.shop_settings)
+    facts = ledger.fact_ledger(new["shop_orders"], new["order_lines"], new["ad_days"], t.adjustments)
+    after = ledger.daily_pnl_history(t.shops, facts, settings, HISTORY_START, HISTORY_END)
+    return restated_days(daily_pnl_history(spark, root), after)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.operators import economics, listings, periods
+from profitloom.operators import economics, listings, periods, refunds
 from profitloom.operators.settings import effective_settings
 from profitloom.sources.tables import TableSet, split_shop_orders
 
@@ -99,3 +99,9 @@ def lookback_ad_days(spark: SparkSession, root: str, as_of=None, days: int = 90)
     ads = TableSet(spark, root).ad_days
     as_of = latest_value(ads, "updated_at") if as_of is None else as_of
     return listings.lookback_ad_days(ads, as_of, days)
+
+
+def missed_refunds(spark, root):
+    """Stored orders whose issued refunds exceed the refund their profit counts."""
+    t = TableSet(spark, root)
+    return refunds.missed_refunds(t.shop_orders, refunds.issued_refunds(t.refund_events))

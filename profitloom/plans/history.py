@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.operators import kpis, ledger
+from profitloom.operators import economics, kpis, ledger
 from profitloom.operators.settings import effective_settings
 from profitloom.sources.tables import TableSet
 
@@ -85,3 +85,10 @@ def monthly_adjustments(spark: SparkSession, root: str, start: str = HISTORY_STA
 def daily_pnl_history(spark: SparkSession, root: str, start: str = HISTORY_START, end: str = HISTORY_END) -> DataFrame:
     t, settings, led = _inputs(spark, root)
     return ledger.daily_pnl_history(t.shops, led, settings, start, end)
+
+
+def product_profit(spark: SparkSession, root: str) -> DataFrame:
+    """Profit per product and month; products add up to their shop."""
+    t = TableSet(spark, root)
+    settings = effective_settings(t.shops, t.shop_settings)
+    return economics.product_profit(t.shop_orders, t.order_lines, t.products, settings)

@@ -32,6 +32,7 @@ TABLE_DDL = {
     "feed_pages": "sync_id bigint, feed string, store_id string, fetched_at timestamp, landed_at timestamp, "
     "page_no int, body string",
     "app_actions": "action_id bigint, at timestamp, user_id string, store_id string, action string, payload string",
+    "refund_events": "delivery_id bigint, store_id string, landed_at timestamp, body string",
     "report_requests": "request_id bigint, user_id string, store_id string, requested_at timestamp, "
     "period string, date_from string, date_to string, currency string",
 }
@@ -77,6 +78,7 @@ AD_INSIGHTS_PAYLOAD = (
     "data array<struct<date_start:string, spend:string, "
     "actions:array<struct<action_type:string, value:string>>>>, error struct<message:string>"
 )
+REFUND_PAYLOAD = "id string, order_id string, created_at string, transactions array<struct<amount:string>>"
 AD_ACCOUNT_PAYLOAD = "id string, currency string"
 ACTION_PAYLOAD = (
     "email string, raw_user_meta_data string, provider string, shop_domain string, ad_account_id string, "

@@ -1,70 +1,30 @@
-"""Record refunds from a stream of landed order pages, once per refund.
+"""Record refunds from a stream of refund notices, once per refund id.
 
-Order pages carry an order's refunded total so far.  Each total above zero that
-an order ever had is one refund: its amount is the step from the next smaller
-total of that order.  Totals are merged by id, so pages that are re-synced, landed twice
-or landed months late record nothing twice and lose nothing; refunds never feed profit figures."""
+Refunds are merged by id without a time limit, so a notice delivered again
+records nothing twice and one that lands months late is not lost.  They are kept
+apart from profit figures."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.operators.ids import stable_id
-from profitloom.sources import feeds
+from profitloom.operators.refunds import REFUND_COLUMNS, issued_refunds
 from profitloom.streaming.snapshots import SnapshotStore
-from profitloom.streaming.sources import landed_pages_stream
-
-REFUND_COLUMNS = ["store_id", "refund_id", "order_id", "created_at", "amount"]
-
-
-def refund_events(pages: DataFrame) -> DataFrame:
-    """Refunded totals of order pages (batch or stream), as ``amount``."""
-    v = feeds.order_versions(pages).filter(F.col("refunded_amount") > 0)
-    return v.select(
-        "store_id",
-        stable_id("refund-", "order_id", F.col("refunded_amount").cast("string")).alias("refund_id"),
-        "order_id",
-        F.col("fetched_at").alias("created_at"),
-        F.col("refunded_amount").alias("amount"),
-    )
-
-
-def refund_steps(totals: DataFrame) -> DataFrame:
-    """Refunded totals to single refunds: each amount is the step from the order's next smaller total."""
-    smaller = F.lag("amount").over(Window.partitionBy("order_id").orderBy("amount"))
-    step = (F.col("amount") - F.coalesce(smaller, F.lit(0))).cast("decimal(12,2)")
-    return totals.withColumn("amount", step).select(*REFUND_COLUMNS)
-
-
-def refund_totals(refunds: DataFrame) -> DataFrame:
-    """Single refunds to the refunded totals of their orders."""
-    so_far = Window.partitionBy("order_id").orderBy("created_at", "refund_id").rowsBetween(Window.unboundedPreceding, 0)
-    return refunds.withColumn("amount", F.sum("amount").over(so_far).cast("decimal(12,2)")).select(*REFUND_COLUMNS)
+from profitloom.streaming.sources import landed_stream, run_available
 
 
 def stream_refund_events(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
                          refunds: DataFrame) -> SnapshotStore:
-    """Keep ``refunds``, and the ``refund_totals`` they derive from, current under ``state_dir``."""
+    """Consume every landed file of notices, adding new ones to ``refunds`` under ``state_dir``."""
     store = SnapshotStore(spark, state_dir)
     if store.latest() is None:
-        store.write({"refunds": refunds.select(*REFUND_COLUMNS), "refund_totals": refund_totals(refunds)}, 0)
-    totals = refund_events(landed_pages_stream(spark, landing_dir).filter(F.col("feed") == "orders"))
+        store.write({"refunds": refunds.select(*REFUND_COLUMNS)}, 0)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        known = store.read("refund_totals", store.latest(before=version))
-        merged = known.unionByName(batch.select(*REFUND_COLUMNS)).groupBy("order_id", "amount").agg(
-            F.min_by(F.struct("store_id", "refund_id"), "created_at").alias("_first"), F.min("created_at").alias("created_at")
-        ).select("_first.*", "order_id", "created_at", "amount").select(*REFUND_COLUMNS)
-        stored = store.put("refund_totals", merged, version)
-        store.write({"refunds": refund_steps(stored)}, version)
+        known = store.read("refunds", store.latest(before=version))
+        fresh = issued_refunds(batch).join(known, "refund_id", "left_anti")
+        store.write({"refunds": known.unionByName(fresh)}, version)
 
-    query = (
-        totals.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_available(landed_stream(spark, landing_dir, "refund_events"), handle, checkpoint)
     return store

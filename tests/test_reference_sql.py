@@ -61,6 +61,8 @@ JOBS = {
     "sync_summary": (feeds.sync_summary, ["store_id"]),
     "dashboard_currency": (dashboard.dashboard_currency, ["request_id"]),
     "sync_variants": (feeds.sync_variants, ["variant_id"]),
+    "missed_refunds": (catalog.missed_refunds, ["order_id"]),
+    "product_profit": (history.product_profit, ["store_id", "product_id", "month"]),
 }
 
 CONTENT_JOBS = {

@@ -123,26 +123,74 @@ def test_order_stream_equal_fetch_times_resolve_as_the_batch_does(spark, tmp_pat
 
 
 def test_refund_stream_records_each_refund_once(spark, tmp_path):
+    from profitloom.operators.refunds import issued_refunds, missed_refunds
     from profitloom.streaming import refunds
 
-    def order(oid, total, current):
-        return {"id": oid, "name": "#1", "created_at": "2026-06-01T10:00:00Z", "financial_status": "refunded",
-                "currency": "GBP", "total_price": total, "current_total_price": current, "total_tax": "0",
-                "payment_gateway_names": [], "line_items": []}
+    def notice(delivery, refund, order, amounts, landed):
+        body = {"id": refund, "order_id": order, "created_at": "2026-06-02T10:00:00+01:00",
+                "transactions": [{"amount": a} for a in amounts]}
+        return dict(delivery_id=delivery, store_id="s1", landed_at=ts(landed), body=json.dumps(body))
 
-    first = page(1, "orders", {"orders": [order("A", "100", "60"), order("B", "50", "50")]}, "2026-06-02T00:00:00Z")
     deliveries = [
-        [first],
-        [first],  # the same page landed twice
-        [page(2, "orders", {"orders": [order("A", "100", "0")]}, "2026-06-05T00:00:00Z")],
+        [notice(1, "r1", "A", ["30", "10"], "2026-06-02T10:00:00Z"), notice(2, "r2", None, ["5"], "2026-06-02T10:00:00Z")],
+        [notice(3, "r1", "A", ["30", "10"], "2026-06-03T10:00:00Z")],  # the same refund, delivered again
+        [notice(4, "r3", "A", ["60", "junk", None], "2026-09-02T10:00:00Z"), notice(5, "r4", "B", [], "2026-09-02T10:00:00Z")],
     ]
     landing = str(tmp_path / "landing")
-    land(spark, landing, deliveries)
-    empty = spark.createDataFrame([], "store_id string, refund_id string, order_id string, created_at timestamp, "
-                                      "amount decimal(12,2)")
-    store = refunds.stream_refund_events(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), empty)
-    rows = sorted((r["order_id"], r["amount"]) for r in store.read("refunds", store.latest()).collect())
-    assert rows == [("A", D(40)), ("A", D(60))]
+    for rows in deliveries:
+        table(spark, "refund_events", rows).coalesce(1).write.mode("append").parquet(landing)
+    none = issued_refunds(table(spark, "refund_events", []))
+    store = refunds.stream_refund_events(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), none)
+    got = store.read("refunds", store.latest())
+    assert sorted((r["refund_id"], r["amount"]) for r in got.collect()) == [("r1", D(40)), ("r2", D(5)), ("r3", D(60)), ("r4", D(0))]
+    orders = table(spark, "shop_orders", [dict(order_id=o, store_id="s1", refunded_amount=D(40)) for o in "AB"])
+    (missed,) = missed_refunds(orders, got).collect()
+    assert (missed["order_id"], missed["issued"], missed["missing"], missed["refunds"]) == ("A", D(100), D(60), 2)
+    assert missed["order_date"] is None and missed["last_refund_at"] == ts("2026-06-02T09:00:00Z")
+
+
+def test_ledger_stream_equals_the_history_of_its_final_tables(spark, tmp_path):
+    """A page landed again after a cost change, two pages of one fetch time and a moved date, over two runs."""
+    from profitloom.operators import ledger as daily
+    from profitloom.operators.settings import effective_settings
+    from profitloom.streaming import ledger
+
+    def order(total, when="2026-06-01T10:00:00Z"):
+        return {"orders": [{"id": "A", "name": "#1", "created_at": "2026-06-01T10:00:00Z", "processed_at": when,
+                            "financial_status": "paid", "currency": "GBP", "total_price": total, "total_tax": "0",
+                            "payment_gateway_names": [], "line_items": [
+                                {"product_id": "p", "variant_id": "v", "title": "t", "quantity": 1, "price": total}]}]}
+
+    catalogue = {"products": [{"id": "p", "title": "t", "status": "active", "variants": [
+        {"id": "v", "title": "t", "price": "10", "inventory_item_id": "i"}]}]}
+    same = "2026-06-02T00:00:00Z"
+    first = [
+        [page(1, "orders", order("10"), same)],
+        [page(2, "products", catalogue, "2026-06-03T00:00:00Z"),
+         page(2, "inventory", {"inventory_items": [{"id": "i", "cost": "6"}]}, "2026-06-03T00:00:00Z", page_no=1),
+         page(1, "orders", order("10"), "2026-06-03T00:00:00Z", fetched=same)],
+    ]
+    later = [
+        [page(1, "orders", order("50"), "2026-06-04T00:00:00Z", fetched=same, page_no=1)],
+        [page(3, "orders", order("50", "2026-06-05T10:00:00Z"), "2026-06-06T00:00:00Z"),
+         page(4, "ad_insights", insights([("2026-06-05", "5")]), "2026-06-06T00:00:00Z")],
+    ]
+    tables = {n: table(spark, n, []) for n in
+              ("shop_settings", "shop_orders", "order_lines", "ad_days", "adjustments", "feed_pages", "products")}
+    tables["shops"] = table(spark, "shops", [dict(store_id="s1", account_id="a", name="n", currency="GBP", revenue_goal=D(0),
+                                                  created_at=ts("2026-01-01T00:00:00Z"))])
+    tables["variants"] = table(spark, "variants", [dict(variant_id="v", product_id="p", store_id="s1", price=D(10), cost=D(4),
+                                                        cost_source="shopify", updated_at=ts("2026-01-01T00:00:00Z"))])
+    landing, span = str(tmp_path / "landing"), ("2026-05-30", "2026-06-07")
+    for deliveries, revenue_days in ((first, {"2026-06-01": 10.0}), (later, {"2026-06-05": 50.0})):
+        land(spark, landing, deliveries)
+        store = ledger.stream_daily_pnl(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), tables, *span)
+        final = {n: store.read(n, store.latest()) for n in ("shop_orders", "order_lines", "ad_days", "ledger")}
+        facts = daily.fact_ledger(final["shop_orders"], final["order_lines"], final["ad_days"], tables["adjustments"])
+        want = daily.daily_pnl_history(tables["shops"], facts, effective_settings(tables["shops"], tables["shop_settings"]), *span)
+        got = {r["date"]: r.asDict() for r in final["ledger"].collect()}
+        assert got == {r["date"]: r.asDict() for r in want.collect()} and len(got) == 9
+        assert {str(d): r["revenue"] for d, r in got.items() if r["revenue"]} == revenue_days
 
 
 def test_order_stream_skips_tables_a_batch_cannot_change(spark, tmp_path):
