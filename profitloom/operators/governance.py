@@ -21,9 +21,19 @@ PRIMARY_KEYS = {
 STORE_CHILDREN = ("shop_settings", "shop_orders", "order_lines", "products", "variants", "ad_days", "adjustments")
 
 
-def _count(df: DataFrame, table: str, rule: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
+def broken_references(df: DataFrame, table: str, references: dict[str, tuple[str, DataFrame, bool]]) -> DataFrame:
+    """Rows of ``df`` whose key has no parent, counted for all rules in one pass.
+
+    ``references`` maps a rule to its key column, the parent table and whether a null key breaks it."""
+    counts = []
+    for rule, (key, parent, required) in references.items():
+        known = parent.select(F.col(key).alias(f"_{rule}")).filter(F.col(f"_{rule}").isNotNull()).distinct()
+        df = df.join(known, F.col(key) == F.col(f"_{rule}"), "left")
+        orphan = F.col(f"_{rule}").isNull()
+        counts.append(F.count_if(orphan if required else orphan & F.col(key).isNotNull()).alias(rule))
+    pairs = ", ".join(f"'{rule}', {rule}" for rule in references)
+    return df.agg(*counts).selectExpr(
+        f"'{table}' as table_name", f"stack({len(references)}, {pairs}) as (rule, violations)"
     )
 
 
@@ -44,15 +54,13 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
         pk_violation_count(tables[t], k).select(F.lit(t).alias("table_name"), F.lit("pk").alias("rule"), "violations")
         for t, k in PRIMARY_KEYS.items()
     ]
-    shops = tables["shops"].select("store_id").filter(F.col("store_id").isNotNull())
     for t in STORE_CHILDREN:
-        orphans = tables[t].filter(F.col("store_id").isNotNull()).join(shops, "store_id", "left_anti")
-        parts.append(_count(orphans, t, "fk_store"))
-    orders = tables["shop_orders"].select("order_id").filter(F.col("order_id").isNotNull())
-    parts.append(_count(tables["order_lines"].join(orders, "order_id", "left_anti"), "order_lines", "fk_order"))
-    products = tables["products"].select("product_id").filter(F.col("product_id").isNotNull())
-    orphan_variants = tables["variants"].filter(F.col("product_id").isNotNull()).join(products, "product_id", "left_anti")
-    parts.append(_count(orphan_variants, "variants", "fk_product"))
+        references = {"fk_store": ("store_id", tables["shops"], False)}
+        if t == "order_lines":
+            references["fk_order"] = ("order_id", tables["shop_orders"], True)
+        if t == "variants":
+            references["fk_product"] = ("product_id", tables["products"], False)
+        parts.append(broken_references(tables[t], t, references))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -166,18 +166,21 @@ def default_store_orders(orders: DataFrame, user_stores: DataFrame) -> DataFrame
     return orders.join(user_stores.select("store_id"), "store_id", "left_semi").select("order_id", "store_id")
 
 
+def with_variant_cost(lines: DataFrame, variants: DataFrame, name: str) -> DataFrame:
+    """``lines`` with the current cost of their shop's variant as ``name``, 0
+    when the variant is null or unknown.  Lines without a variant match nothing
+    and are dealt out by their order, so those of a large shop never meet in one task."""
+    v = variants.select("store_id", "variant_id", F.xxhash64("variant_id").alias("_dealt"), F.col("cost").alias("_cost"))
+    dealt = lines.withColumn("_dealt", F.xxhash64(F.coalesce("variant_id", "order_id")))
+    cost = F.coalesce("_cost", F.lit(0).cast("decimal(12,2)"))
+    return dealt.join(v, ["store_id", "variant_id", "_dealt"], "left").withColumn(name, cost).drop("_dealt", "_cost")
+
+
 def recost_order_lines(lines: DataFrame, variants: DataFrame) -> DataFrame:
-    """Re-copy each line's unit cost from its shop's current variant cost (0
-    when the variant is null or unknown), keeping the old cost alongside."""
-    v = variants.select("store_id", "variant_id", F.col("cost").alias("_cost"))
-    return lines.join(v, ["store_id", "variant_id"], "left").select(
-        "line_id",
-        "order_id",
-        "store_id",
-        "variant_id",
-        "quantity",
-        F.col("unit_cost").alias("old_unit_cost"),
-        F.coalesce("_cost", F.lit(0).cast("decimal(12,2)")).alias("unit_cost"),
+    """Re-copy each line's unit cost from its shop's current variant cost,
+    keeping the old cost alongside."""
+    return with_variant_cost(lines.withColumnRenamed("unit_cost", "old_unit_cost"), variants, "unit_cost").select(
+        "line_id", "order_id", "store_id", "variant_id", "quantity", "old_unit_cost", "unit_cost"
     )
 
 

@@ -15,8 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.operators import actions, ledger, merges
+from profitloom.operators import actions, governance, ledger, merges
 from profitloom.operators.settings import effective_settings
+from profitloom.plans.actions import STORED, abandoned_accounts
 from profitloom.plans.history import HISTORY_END, HISTORY_START, daily_pnl_history
 from profitloom.schemas import TABLE_DDL
 from profitloom.session import checkpoint_root
@@ -72,6 +73,15 @@ def run_action_log(spark: SparkSession, root: str, out_root: str) -> dict[str, D
     return out
 
 
+def run_purge(spark: SparkSession, root: str, out_root: str,
+              deleted: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Write every stored table without the rows under ``deleted`` accounts,
+    shops, orders or products (by default, under accounts that have no user left)."""
+    t = TableSet(spark, root)
+    after = governance.purge_cascade({name: t[name] for name in STORED}, deleted or {"accounts": abandoned_accounts(t)})
+    return {name: _write(spark, df, out_root, name) for name, df in after.items()}
+
+
 def run_typed_load(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Typed load of stored orders: write the typed table and the quarantined
     rows (with their reason) as new snapshots."""

@@ -12,6 +12,9 @@ partial aggregation, so no key's versions are ever gathered in one place.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -297,24 +300,20 @@ FUNNEL_ACTIONS = {
 }
 
 
-def pivot_actions(days: DataFrame, actions: DataFrame, funnel=FUNNEL_ACTIONS) -> DataFrame:
-    """Five funnel counters per (store_id, date) of ``days``: the sum of each
-    stage's action types (exact match), truncated toward zero; zeros for days
-    without matching actions."""
-    sums = [
-        F.sum(F.when(F.col("action_type").isin(*types), F.col("value"))).alias(stage)
-        for stage, types in funnel.items()
-    ]
-    counters = actions.groupBy("store_id", "date").agg(*sums)
-    out = days.select("store_id", "date").join(counters, ["store_id", "date"], "left")
-    return out.select(
-        "store_id", "date", *[F.coalesce(F.col(s).cast("bigint"), F.lit(0).cast("bigint")).alias(s) for s in funnel]
-    )
+def action_value(action_type: str) -> Column:
+    """Number a report's ``actions`` give for a type: that of the last duplicate, 0 without one."""
+    own = F.filter("actions", lambda a: a.getField("action_type") == action_type)
+    return lenient_number(F.get(own, F.size(own) - 1).getField("value"))
+
+
+def funnel_counters(funnel=FUNNEL_ACTIONS) -> list[Column]:
+    """Five funnel counters from a report's ``actions``: the sum of each stage's
+    action types (exact match), truncated toward zero."""
+    return [reduce(add, map(action_value, types)).cast("bigint").alias(stage) for stage, types in funnel.items()]
 
 
 def pivot_ad_actions(pages: DataFrame) -> DataFrame:
-    reports = winning_reports(pages)
-    return pivot_actions(reports, report_actions(reports))
+    return winning_reports(pages).select("store_id", "date", *funnel_counters())
 
 
 def ad_account_currency(pages: DataFrame) -> DataFrame:
@@ -358,23 +357,28 @@ def ingest_fx_rates(pages: DataFrame) -> DataFrame:
     return rates.filter(F.col("target") != F.col("base")).unionByName(own)
 
 
-def convert_ad_spend(pages: DataFrame, rates: DataFrame | None = None) -> DataFrame:
-    """Winning ad days with spend converted from the sync call's ad account
-    currency to GBP: rate of the currency's latest fx page, 1 (flagged) when
-    missing; rounded to cents, halves up."""
+def spend_in_gbp(reports: DataFrame, pages: DataFrame, rates: DataFrame | None = None) -> DataFrame:
+    """``reports`` with ``currency``, ``rate``, ``spend_gbp`` and ``fx_missing``:
+    spend converted from the sync call's ad account currency to GBP at the rate
+    of the currency's latest fx page, 1 (flagged) when missing; rounded to
+    cents, halves up."""
     rates = ingest_fx_rates(pages) if rates is None else rates
     to_gbp = rates.filter(F.col("target") == "GBP").select(F.col("base").alias("currency"), F.col("rate").alias("_r"))
-    days = ingest_ad_days(pages).join(ad_account_currency(pages), "sync_id", "left")
+    days = reports.join(ad_account_currency(pages), "sync_id", "left")
     # One row per base currency: a table bounded by the number of currencies.
     days = days.withColumn("currency", F.coalesce("currency", F.lit("GBP"))).join(F.broadcast(to_gbp), "currency", "left")
     is_gbp = F.col("currency") == "GBP"
     rate = F.when(is_gbp, F.lit(1.0)).otherwise(F.coalesce("_r", F.lit(1.0)))
-    return days.select(
-        "store_id",
-        "date",
-        "currency",
-        F.col("spend").alias("raw_spend"),
-        rate.alias("rate"),
-        F.round(F.col("spend") * rate.cast("decimal(20,10)"), 2).cast("decimal(12,2)").alias("spend_gbp"),
-        (~is_gbp & F.col("_r").isNull()).alias("fx_missing"),
+    return days.withColumns({
+        "rate": rate,
+        "spend_gbp": F.round(F.col("spend") * rate.cast("decimal(20,10)"), 2).cast("decimal(12,2)"),
+        "fx_missing": ~is_gbp & F.col("_r").isNull(),
+    }).drop("_r")
+
+
+def convert_ad_spend(pages: DataFrame, rates: DataFrame | None = None) -> DataFrame:
+    """Winning ad days with their spend as reported and in GBP."""
+    days = winning_reports(pages).select("store_id", "date", "sync_id", "spend")
+    return spend_in_gbp(days, pages, rates).select(
+        "store_id", "date", "currency", F.col("spend").alias("raw_spend"), "rate", "spend_gbp", "fx_missing"
     )

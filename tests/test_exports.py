@@ -7,9 +7,10 @@ import json
 from pyspark.sql import functions as F
 
 from profitloom.functions import formatting as fmt
-from profitloom.operators import governance, listings
-from profitloom.plans import actions, catalog, dashboard
+from profitloom.operators import governance, listings, reports
+from profitloom.plans import actions, batch, catalog, dashboard
 from profitloom.sources.tables import TableSet
+from tests.frames import day, table
 
 
 def _texts(spark, rows, expr):
@@ -44,6 +45,29 @@ def test_dashboard_report_covers_every_request_and_metric(spark, sf001):
     assert report.filter(F.col("value_text").isNull() | F.col("delta_text").isNull()).count() == 0
 
 
+def test_dashboard_report_figures(spark):
+    deltas = spark.createDataFrame(
+        [(1, "profit", 100.0, 50.0, 1.0, "good"), (1, "cpa", 0.0, 4.0, -1.0, "good"), (1, "margin", 0.255, 0.255, 0.0, "flat"),
+         (1, "roas", 2.5, 0.0, 1.0, "good"), (1, "roi", 0.0, 0.0, 0.0, "flat"), (1, "orders", 3.0, 4.0, -0.25, "bad")],
+        "request_id long, metric string, current double, previous double, delta double, direction string")
+    currency = spark.createDataFrame([(1, "USD", 1.25)], "request_id long, currency string, rate double")
+    got = {r["metric"]: (r["value"], r["previous_value"], r["value_text"], r["delta_text"])
+           for r in reports.dashboard_report(deltas, currency).collect()}
+    assert got == {
+        "profit": (125.0, 62.5, "$125.00", "+100%"), "cpa": (0.0, 5.0, fmt.DASH, "-100%"),
+        "margin": (0.255, 0.255, "25.5%", "0%"), "roas": (2.5, 0.0, "2.50", "+100%"),
+        "roi": (0.0, 0.0, fmt.DASH, "0%"), "orders": (3.0, 4.0, "3", "-25%"),
+    }
+
+
+def test_items_are_nested_in_line_order(spark):
+    orders = table(spark, "shop_orders", [dict(order_id="1", store_id="s"), dict(order_id="2", store_id="s")])
+    lines = table(spark, "order_lines", [dict(line_id=n, order_id="1", store_id="s", quantity=n * 10) for n in (3, 1, 2)])
+    got = {r["order_id"]: [(i["line_id"], i["quantity"]) for i in r["items"]]
+           for r in listings.nest_order_items(orders, lines).collect()}
+    assert got == {"1": [(1, 10), (2, 20), (3, 30)], "2": []}
+
+
 def test_products_bundle_round_trips_to_the_listing(spark, sf001):
     t = TableSet(spark, sf001)
     listing = listings.product_cost_listing(listings.product_stats(t.products, t.variants, t.order_lines))
@@ -75,6 +99,35 @@ def test_dashboard_bundle_holds_each_order_in_range_once(spark, sf001):
     assert {"store", "connections", "settings", "ad_days", "adjustments"} <= set(doc)
 
 
+def test_purge_of_a_shop_an_order_and_a_product(spark):
+    rows = {
+        "profiles": [dict(user_id="u", account_id="a")],
+        "shops": [dict(store_id=s, account_id="a") for s in "pq"],
+        "shop_settings": [dict(store_id=s) for s in "pq"],
+        "shop_orders": [dict(order_id=o, store_id=s) for o, s in ("1p", "2q", "3q")],
+        "order_lines": [dict(line_id=int(o), order_id=o, store_id=s) for o, s in ("1p", "2q", "3q")],
+        "products": [dict(product_id=p, store_id=s) for p, s in ("wp", "xq", "yq")],
+        "variants": [dict(variant_id="v" + p, product_id=p, store_id=s) for p, s in ("wp", "xq", "yq")],
+        "ad_days": [dict(store_id=s, date=day("2026-06-01")) for s in "pq"],
+        "adjustments": [dict(adjustment_id=n, store_id=s) for n, s in enumerate("pq")],
+    }
+    after = governance.purge_cascade(
+        {name: table(spark, name, own) for name, own in rows.items()},
+        {"shops": spark.createDataFrame([("p",)], "store_id string"), "orders": spark.createDataFrame([("2",)], "order_id string"),
+         "products": spark.createDataFrame([("x",)], "product_id string")},
+    )
+    left = {"profiles": ("user_id", ["u"]), "shops": ("store_id", ["q"]), "shop_settings": ("store_id", ["q"]),
+            "shop_orders": ("order_id", ["3"]), "order_lines": ("line_id", [3]), "products": ("product_id", ["y"]),
+            "variants": ("variant_id", ["vy"]), "ad_days": ("store_id", ["q"]), "adjustments": ("adjustment_id", [1])}
+    assert {name: (key, [r[key] for r in after[name].collect()]) for name, (key, _) in left.items()} == left
+
+
+def test_purged_tables_are_written(spark, sf001, tmp_path):
+    written = batch.run_purge(spark, sf001, str(tmp_path / "purged"))
+    want = {r["table_name"]: r["rows_after"] for r in actions.purge_cascade(spark, sf001).collect()}
+    assert {name: df.count() for name, df in written.items()} == want
+
+
 def test_purge_removes_everything_under_abandoned_accounts(spark, sf001):
     t = TableSet(spark, sf001)
     tables = {n: t[n] for n in actions.STORED}

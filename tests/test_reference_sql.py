@@ -30,6 +30,7 @@ JOBS = {
     "default_store_orders": (catalog.default_store_orders, ["order_id"]),
     "recost_order_lines": (catalog.recost_order_lines, ["line_id"]),
     "monthly_pnl": (history.monthly_pnl, ["store_id", "month"]),
+    "monthly_efficiency": (history.monthly_efficiency, ["store_id", "month"]),
     "monthly_sales_totals": (history.monthly_sales_totals, ["store_id", "month"]),
     "monthly_ad_spend": (history.monthly_ad_spend, ["store_id", "month"]),
     "monthly_adjustments": (history.monthly_adjustments, ["store_id", "month"]),
