@@ -2,10 +2,12 @@
 
 A keyed hash puts each source's documents into a random order and cuts it into
 blocks.  A source's target fixes how many blocks are drawn from it, some more than once.
-The tree splits these quotas among output shards: each node deals its draws to
-its two halves by a multivariate hypergeometric draw, so every shard gets exact numbers of
-blocks whose mix is that of a full shuffle.  Shards then take disjoint runs of each
-source's permuted draws and shuffle their documents locally.
+The tree splits these quotas among groups of output shards: each node deals its draws to
+its two halves by a multivariate hypergeometric draw, so every group gets exact numbers of
+blocks whose mix is that of a full shuffle.  Groups then take disjoint runs of each
+source's permuted draws.  There are only as many groups as can draw many blocks of each large
+source; a larger input has more shards in a group, and a keyed hash deals the group's documents
+to them one by one.  So each shard has the mix of its group, and shuffles its documents locally.
 """
 
 from __future__ import annotations
@@ -18,11 +20,12 @@ from pyspark.sql.window import Window
 
 from profitloom.llm.storage import staged
 
-# Bounds on what the driver plans and broadcasts: blocks of all sources, and quotas of shards.
+# Bound on what the driver plans and broadcasts: blocks of all sources.
 MOST_BLOCKS = 1 << 19
 BLOCKS_OF_SOURCE = 1024
 SHARD_WORDS = 2_000_000
-MOST_SHARDS = 1 << 14
+# A group of shards draws about so many blocks, or more, of each source with a hundredth of the mix.
+GROUP_DRAWS = 64
 
 
 def fair_targets(sizes: np.ndarray, weights: np.ndarray, total: float, most: float) -> np.ndarray:
@@ -98,18 +101,21 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total:
     )
     cut_block = last["_block"].reindex(sources["_key"]).fillna(-1).to_numpy(int)
     draws = rounds * blocks + cut_block + 1
-    shards = int(min(MOST_SHARDS, max(1, MOST_BLOCKS // len(sizes)), max(1, -(-int(words.sum()) // SHARD_WORDS))))
-    dealt = split_quotas(draws, shards, seed)
+    shards = max(1, -(-int(words.sum()) // SHARD_WORDS))
+    large = words >= min(words.sum() / 100, words.max())
+    in_group = -(-shards // max(1, int(draws[large].min()) // GROUP_DRAWS))
+    groups = -(-shards // in_group)
+    dealt = split_quotas(draws, groups, seed)
     rng = np.random.default_rng(seed)
     plan = []
     for k, key in enumerate(sources["_key"]):
-        shard = np.full(int(rounds[k] + 1) * blocks, -1)
-        shard[rng.permutation(draws[k])] = np.repeat(np.arange(shards), dealt[:, k])
+        group = np.full(int(rounds[k] + 1) * blocks, -1)
+        group[rng.permutation(draws[k])] = np.repeat(np.arange(groups), dealt[:, k])
         left = int(last["_left"].get(key, 0))
-        for b, own in enumerate(shard.reshape(-1, blocks).T.tolist()):
-            plan.append((key, b, int(sizes[k]), float(targets[k]), int(rounds[k]), [s for s in own if s >= 0],
+        for b, own in enumerate(group.reshape(-1, blocks).T.tolist()):
+            plan.append((key, b, int(sizes[k]), float(targets[k]), int(rounds[k]), [g for g in own if g >= 0],
                          left if b == cut_block[k] else None))
-    names = ["_key", "_block", "source_size", "target", "_rounds", "_shards", "_left"]
+    names = ["_key", "_block", "source_size", "target", "_rounds", "_groups", "_left"]
     kinds = [pa.string(), pa.int32(), pa.int64(), pa.float64(), pa.int32(), pa.list_(pa.int32()), pa.int64()]
     planned = spark.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(zip(*plan), kinds)], names))
 
@@ -119,13 +125,17 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), total:
     ended = joined.where("_left is not null").withColumn(
         "_before", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     part = F.greatest(F.lit(0), F.least("size", F.col("_left") - F.col("_before")))
-    rows = joined.where("_left is null").withColumn("_part", F.col("size") * (F.size("_shards") - F.col("_rounds"))).unionByName(
+    rows = joined.where("_left is null").withColumn("_part", F.col("size") * (F.size("_groups") - F.col("_rounds"))).unionByName(
         ended.withColumn("_part", part).drop("_before"))
     copies = F.when(F.col("_left").isNotNull() & (F.col("_part") * 2 < F.greatest("size", F.lit(1))), F.col("_rounds"))
+
+    def shard(group, copy):
+        return (group * in_group + F.pmod(F.xxhash64(F.lit(seed), copy, "doc_id", "size"), F.lit(in_group))).cast("int")
+
     return rows.select(
         *docs.drop(*made).columns, "size", "source_size", "target",
         (F.col("size") * F.col("_rounds") + F.col("_part")).cast("long").alias("taken"),
-        F.slice("_shards", F.lit(1), F.coalesce(copies, F.size("_shards"))).alias("shards"),
+        F.transform(F.slice("_groups", F.lit(1), F.coalesce(copies, F.size("_groups"))), shard).alias("shards"),
     )
 
 

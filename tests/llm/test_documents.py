@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from profitloom.llm import language_id, mixing, near_texts, pieces, quality, token_files
 
@@ -66,6 +67,17 @@ def test_mix_meets_its_targets(spark):
     assert dealt.sum(axis=0).tolist() == [5, 0, 90] and set(dealt.sum(axis=1)) <= {13, 14}
 
 
+def test_every_shard_holds_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 5000)
+    docs = spark.range(100_000).selectExpr(
+        "id doc_id", "repeat('w ', 10) text", "if(id % 3 = 0, 'a', concat('b', id % 5)) source")
+    mixed = mixing.mix_sources(docs, weights=(1,))  # a third of all words is due a sixth of the mix
+    rows = mixed.selectExpr("source", "size", "explode(shards) shard").groupBy("shard").agg(
+        F.sum("size").alias("words"), F.sum(F.expr("if(source = 'a', size, 0)")).alias("own")).collect()
+    assert abs(len(rows) - 300) < 15 and abs(sum(r["words"] for r in rows) - 1_500_000) < 100
+    assert all(0.4 / 6 < r["own"] / r["words"] < 1.6 / 6 for r in rows)
+
+
 def test_near_texts_equal_brute_force(spark):
     rng = random.Random(3)
     texts = [[f"w{rng.randrange(3000)}" for _ in range(rng.choice([3, 60, 200]))] for _ in range(60)]
