@@ -2,8 +2,8 @@
 
 A page becomes a tree of elements.  Each element's density is its characters per
 tag, adjusted for the share of linked text; the element whose children's densities
-sum highest holds the article, and the lowest density on the path from it to the
-body is the bar that other elements must reach to be kept.
+sum highest is the core of the article.  The article's container around it keeps all its headings and
+text, however short.  What stands outside must be as dense as the sparsest element around the core.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Elements that are text of their own even if all of it is linked.
+TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An element of the key set is ended by the start of one of these, up to the given ancestors.
 ENDED_BY = {
@@ -168,6 +170,26 @@ def blocks(node: Element) -> list[str]:
     return [y for x in found if (y := " ".join(x.split()))]
 
 
+def container(path: list[Element]) -> int:
+    """Place of the article's container on the path from the article's core to the body.
+
+    That is the outermost article or main element; without one, the first element that holds
+    most of the page's unlinked text and, if any element on the path does, a main heading."""
+    marked = [i for i, node in enumerate(path) if node.tag in ("article", "main")]
+    if marked:
+        return marked[-1]
+    most = (path[-1].chars - path[-1].link_chars) / 2
+    first = next(i for i, node in enumerate(path) if node.chars - node.link_chars >= most)
+    for i, node in enumerate(path):
+        stack = [x for x in node.parts if isinstance(x, Element) and (i == 0 or x is not path[i - 1])]
+        while stack:
+            x = stack.pop()
+            if x.tag == "h1" and x.chars:
+                return max(first, i)
+            stack.extend(y for y in x.parts if isinstance(y, Element))
+    return first
+
+
 def main_text(page: str) -> str:
     """The article of one page, its blocks joined by an empty line; '' if there is none."""
     root, all_chars, linked = parse(page)
@@ -179,13 +201,18 @@ def main_text(page: str) -> str:
     while node is not None:
         path.append(node)
         node = node.parent
-    # What stands beside the article is kept if it is as dense as the sparsest element around the article.
+    article = next((i for i, node in enumerate(path) if node.tag == "article"), 0)
+    last = container(path)
     bar = min(node.density for node in path)
-    for inner, node in zip(path, path[1:]):
+    for i, (inner, node) in enumerate(zip(path, path[1:]), 1):
+        if i <= article:
+            continue
         loose = any(isinstance(x, str) and x.strip() for x in node.parts)
+        # Around an article element, the container may also hold lists of links.
         node.parts = [
             x for x in node.parts
             if not isinstance(x, Element) or x is inner or x.density >= bar or loose and x.tag not in BLOCKS
+            or i <= last and (x.tag in TEXTS or x.link_chars * 2 <= x.chars)
         ]
     return "\n\n".join(blocks(root))
 

@@ -47,6 +47,21 @@ def test_article_without_furniture():
         "Second paragraph, also with a good number of words.")
 
 
+def test_short_parts_of_an_article_stay():
+    long = ["long text " * 25] * 10
+    body = "".join(f"<p>{x}</p>" for x in long)
+    links = "<ul>" + "<li><a href=/>Elsewhere</a></li>" * 9 + "</ul>"
+    title = "A headline of about sixty characters, as they often are here"
+    for outer, beside in (("main", ""), ("main", links), ("div", ""), ("div", links)):
+        page = f"<body>{beside}<{outer}><h1>{title}</h1><div>{body}</div></{outer}>{beside}</body>"
+        assert article_text.main_text(page).split("\n\n") == [title, *(x.strip() for x in long)]
+    short = "Short text. " * 10
+    page = f"<body>{links}<article><section>{body}</section><section><h2>Two</h2><p>{short}</p><p>{short}</p></section>" \
+           f"<section>{body}</section></article></body>"
+    assert article_text.main_text(page).split("\n\n") == [
+        *(x.strip() for x in long), "Two", short.strip(), short.strip(), *(x.strip() for x in long)]
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 0), (2, None, "", 0), (3, "u", "<div" * 50, 0), (4, "u", "<b>" * 5000 + "deep", 0), (4, "u", "plain", 0)]
     got = article_text.extract_articles(spark.createDataFrame(rows, PAGES)).collect()
