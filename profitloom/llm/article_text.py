@@ -29,12 +29,15 @@ BLOCKS = frozenset(
 # Elements that are text of their own even if all of it is linked.
 TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p blockquote pre".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# An element of the key set is ended by the start of one of these, up to the given ancestors.
+# The start of an element ends an open one of the first set, unless one of the second set lies between.
 ENDED_BY = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "tr"}, {"table"})),
     "option": ({"option"}, {"select"}),
 }
+P_ENDERS = BLOCKS | set("aside dialog footer form header menu nav".split())
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 P_KEEPERS = frozenset("table td th caption button object body html article section div blockquote li".split())
 # Names in class, id or role that mark page furniture, advertising, notices and comments, alone or as
 # part of a hyphenated name; "has-sidebar" or "entry-header" say something about an article instead.
@@ -61,10 +64,10 @@ def is_furniture(attributes: str) -> bool:
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "child_sum")
+    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "child_sum")
 
-    def __init__(self, tag, parent):
-        self.tag, self.parent, self.parts = tag, parent, []
+    def __init__(self, tag, parent, dropped=False):
+        self.tag, self.parent, self.parts, self.dropped = tag, parent, [], dropped
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.child_sum = 0.0
 
@@ -73,7 +76,6 @@ def parse(page: str) -> tuple[Element, int, int]:
     """Tree of the page's body without furniture, and the characters and linked
     characters of the whole body.  Tolerates unclosed, crossed and stray tags."""
     root = here = Element("body", None)
-    dropped, depth = None, 0
     all_chars = linked = in_link = 0
     for m in TOKEN.finditer(page):
         tag = m[3]
@@ -84,46 +86,48 @@ def parse(page: str) -> tuple[Element, int, int]:
             n = len(text.strip())
             all_chars += n
             linked += n * (in_link > 0)
-            if dropped is None:
-                here.parts.append(html.unescape(text) if "&" in text else text)
+            if n and here.tag == "head":
+                here = here.parent
+            here.parts.append(html.unescape(text) if "&" in text else text)
             continue
         tag = tag.lower()
         if tag == "a":
             in_link = 0 if m[2] else 1
-        if dropped is not None:  # only its own end tag, or the start of the body, leads out of a dropped element
-            if tag == dropped:
-                depth += -1 if m[2] else 1
-            if depth == 0 or tag == "body":
-                dropped = None
-            continue
         if m[2]:
             node = here
             while node is not None and node.tag != tag:
-                node = node.parent
+                # The end of a phrase does not lead out of a dropped element around it.
+                node = None if node.dropped and tag not in P_ENDERS and tag not in DROPPED else node.parent
             if node is not None and node is not root:
                 here = node.parent
             continue
+        if tag == "body":  # whatever the page's head left open ends here
+            node = here
+            while node is not None:
+                here, node = (node.parent if node.dropped else here), node.parent
         if tag in ("html", "body"):
             continue
+        if here.tag == "head" and tag not in HEAD_PARTS:
+            here = here.parent
         if tag in EMPTY:
             here.parts.append(None if tag == "hr" else " ")
             continue
-        if tag in DROPPED or m[4] and is_furniture(m[4]):
-            if not m[4].endswith("/"):
-                dropped, depth = tag, 1
-            if tag in BLOCKS or tag in DROPPED:
-                here.parts.append(None)
-            continue
-        ends, keepers = ENDED_BY.get(tag, ({"p"}, P_KEEPERS) if tag in BLOCKS else ((), ()))
+        ends, keepers = ENDED_BY.get(tag, ({"p"}, P_KEEPERS) if tag in P_ENDERS else ((), ()))
         node = here
         while ends and node is not root and node.tag not in keepers - ends:
             if node.tag in ends:
                 here = node.parent
+            elif node.tag in DROPPED:
                 break
             node = node.parent
-        child = Element(tag, here)
-        here.parts.append(child)
-        here = child
+        dropped = tag in DROPPED or bool(m[4]) and is_furniture(m[4])
+        child = Element(tag, here, dropped)
+        if not dropped:
+            here.parts.append(child)
+        elif tag in BLOCKS or tag in DROPPED:
+            here.parts.append(None)
+        if not (dropped and m[4].endswith("/")):
+            here = child
     return root, all_chars, linked
 
 

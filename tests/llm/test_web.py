@@ -62,6 +62,23 @@ def test_short_parts_of_an_article_stay():
         *(x.strip() for x in long), "Two", short.strip(), short.strip(), *(x.strip() for x in long)]
 
 
+def test_unclosed_furniture_ends_like_other_elements():
+    for page in (
+        "<p class=notice>We use cookies<p>First paragraph</p><p>Second</p>",
+        "<div><p class=notice>We use cookies</div><p>First paragraph</p><p>Second</p>",
+        "<ul><li class=ad>Buy<li>First paragraph</ul><p>Second",
+        "<table><tr><td class=ad>Buy<td>First paragraph</table><p>Second",
+        "<table><thead class=ad><tr><td>Buy<tbody><tr><td>First paragraph</table><p>Second",
+        "<dl><dt class=ad>Buy<dd>First paragraph</dl><p>Second",
+        "<nav><a href=/>Home</a><body><p>First paragraph<p>Second",
+        "<div class=ad>Buy <b>now</b></b></span> or never</div><p>First paragraph<p>Second",
+        "<ul><li>First paragraph<nav><ul><li>Home<li>Up</ul></nav></ul><p>Second",
+    ):
+        assert article_text.main_text(f"<article>{page}</article>") == "First paragraph\n\nSecond", page
+    assert article_text.main_text("<head><meta charset=utf-8><title>T</title><p>First paragraph<p>Second") == (
+        "First paragraph\n\nSecond")
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 0), (2, None, "", 0), (3, "u", "<div" * 50, 0), (4, "u", "<b>" * 5000 + "deep", 0), (4, "u", "plain", 0)]
     got = article_text.extract_articles(spark.createDataFrame(rows, PAGES)).collect()
