@@ -41,12 +41,13 @@ HEAD_PARTS = frozenset("base link meta noscript script style template title".spl
 P_KEEPERS = frozenset("table td th caption button object body html article section div blockquote li".split())
 # Names in class, id or role that mark page furniture, advertising, notices and comments, alone or as
 # part of a hyphenated name; "has-sidebar" or "entry-header" say something about an article instead.
+# They are hints: a page's layout may name its article's wrappers so too.
 FURNITURE = re.compile(
     r"(?!(?:has|no|with|without|entry|article|post|content|story)[_-]?(?:header|footer|sidebar|ads?|comments|nav)\b)"
-    r"(?:\w+[_-]+)*(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
+    r"(?P<before>(?:\w+[_-]+)*)(?P<word>ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
     r"nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|disqus|repl(?:y|ies)|related|recommend\w*|"
     r"share|sharing|social|newsletter|subscribe|subscription|signup|login|search|pagination|pager|widget|toolbar|"
-    r"complementary|contentinfo)(?:[_-]+\w+)*",
+    r"complementary|contentinfo)(?P<after>(?:[_-]+\w+)*)",
     re.I,
 )
 TOKEN = re.compile(
@@ -57,17 +58,29 @@ TOKEN = re.compile(
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|\b(hidden|aria-hidden\s*=\s*"?true)""", re.I)
 
 
-def is_furniture(attributes: str) -> bool:
-    return any(
-        hidden or any(map(FURNITURE.fullmatch, names.strip("\"'").split())) for names, hidden in MARKS.findall(attributes)
-    )
+# Names of what readers wrote: it may be longer than the article.
+REPLIES = re.compile("comment|disqus|repl", re.I)
+# Names of what is never an article, even if a page has no other text.
+NOTICES = re.compile("cookie|consent|gdpr|(?:ads?|advert[a-z]*)$", re.I)
+
+
+def furniture_hints(attributes: str) -> frozenset[str] | None:
+    """Listed words in an element's names, with a hyphen if part of a longer name; None if the element is hidden."""
+    found = set()
+    for names, hidden in MARKS.findall(attributes):
+        if hidden:
+            return None
+        for m in filter(None, map(FURNITURE.fullmatch, names.strip("\"'").split())):
+            notice = re.search("cookie|consent|gdpr", m[0], re.I)
+            found.add(notice[0].lower() if notice else m["word"].lower() + "-" * bool(m["before"] or m["after"]))
+    return frozenset(found)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "dropped", "chars", "tags", "link_chars", "link_tags", "density", "child_sum")
+    __slots__ = ("tag", "parent", "parts", "dropped", "hints", "chars", "tags", "link_chars", "link_tags", "density", "child_sum")
 
-    def __init__(self, tag, parent, dropped=False):
-        self.tag, self.parent, self.parts, self.dropped = tag, parent, [], dropped
+    def __init__(self, tag, parent, dropped=False, hints=frozenset()):
+        self.tag, self.parent, self.parts, self.dropped, self.hints = tag, parent, [], dropped, hints
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.child_sum = 0.0
 
@@ -120,17 +133,84 @@ def parse(page: str) -> tuple[Element, int, int]:
             elif node.tag in DROPPED:
                 break
             node = node.parent
-        dropped = tag in DROPPED or bool(m[4]) and is_furniture(m[4])
-        child = Element(tag, here, dropped)
+        hints = furniture_hints(m[4]) if m[4] and tag not in DROPPED else frozenset()
+        dropped = tag in DROPPED or hints is None
+        child = Element(tag, here, dropped or bool(hints), hints)
         if not dropped:
             here.parts.append(child)
         elif tag in BLOCKS or tag in DROPPED:
             here.parts.append(None)
-        if not (dropped and m[4].endswith("/")):
+        if not (child.dropped and m[4].endswith("/")):
             here = child
+    drop_furniture(root)
     return root, all_chars, linked
 
 
+def drop_furniture(root: Element) -> None:
+    """Take out the elements whose names hint at furniture, unless they are what holds the page's article.
+
+    That is so if elements with the same hint together have more unlinked text than all that is outside
+    hinted elements, ten times more if they are named as furniture only or as comments; or if one has the
+    page's main element, or its article elements while none is outside.  Beside an article element, amounts
+    of text do not count."""
+    order = [(root, False, False)]
+    for node, in_link, marked in order:
+        marked = marked or node.tag in ("article", "main")
+        order.extend((x, in_link or x.tag == "a", marked) for x in node.parts if isinstance(x, Element))
+    if not any(node.hints for node, *_ in order):
+        return
+    in_article = {node for node, _, marked in order if marked}
+    plain, marks = {}, {}
+    for node, in_link, _ in reversed(order):
+        inner = [x for x in node.parts if isinstance(x, Element)]
+        own = 0 if in_link else sum(len(x.strip()) for x in node.parts if isinstance(x, str))
+        plain[node] = own + sum(plain[x] for x in inner)
+        marks[node] = {node.tag} & {"article", "main"} if plain[node] else set()
+        marks[node] = marks[node].union(*(marks[x] for x in inner))
+
+    outside, outer_marks, hinted = 0, set(), []
+
+    def enter(node):
+        """Count what is in ``node`` outside hinted elements, and note the outermost of these."""
+        nonlocal outside
+        stack = [node]
+        while stack:
+            x = stack.pop()
+            inner = [y for y in x.parts if isinstance(y, Element)]
+            outside += plain[x] - sum(plain[y] for y in inner)
+            if plain[x]:
+                outer_marks.update({x.tag} & {"article", "main"})
+            for y in inner:
+                (hinted if y.hints else stack).append(y)
+
+    enter(root)
+    trusted = set()
+    while hinted:
+        wanted = "main" if any("main" in marks[x] for x in hinted) else "article"
+        free = [x for x in hinted if not outer_marks and wanted in marks[x] and not any(map(REPLIES.match, x.hints))]
+        if not free:
+            sums = {}
+            for x in hinted:
+                if outer_marks and x not in in_article:
+                    continue
+                for hint in x.hints - trusted:
+                    if not NOTICES.match(hint):
+                        sums[hint] = sums.get(hint, 0) + plain[x]
+            best = max(sums, key=sums.get, default=None)
+            if best is None or sums[best] <= outside * (1 if best[-1] == "-" and not REPLIES.match(best) else 10):
+                break
+            trusted.add(best)
+            free = [x for x in hinted if x.hints <= trusted and (not outer_marks or x in in_article)]
+        if free:  # what these hold is judged anew
+            trusted, gone = set(), set(free)
+            hinted = [x for x in hinted if x not in gone]
+            for x in free:
+                enter(x)
+    gone = set(hinted)
+    for node in {x.parent for x in hinted}:
+        node.parts = [(None if x.tag in BLOCKS else "") if isinstance(x, Element) and x in gone else x for x in node.parts]
+
+
 def weigh(root: Element, all_chars: int, linked: int) -> list[Element]:
     """Set the density and the children's density sum of every element; returns them, parents first."""
     order = [root]

@@ -79,6 +79,28 @@ def test_unclosed_furniture_ends_like_other_elements():
         "First paragraph\n\nSecond")
 
 
+def test_wrappers_named_like_furniture_stay():
+    text = "<h1>Headline</h1><p>" + "First text. " * 20 + "</p><p>" + "More text. " * 20 + "</p>"
+    want = ["Headline", ("First text. " * 20).strip(), ("More text. " * 20).strip()]
+    comments = "<div id=comments><article class=comment-body><p>" + "A reader's words. " * 60 + "</p></article></div>"
+    side = "<div class=right-sidebar><p>Short words beside it</p></div><div class=ad>Buy</div>"
+    widgets = "".join(f'<div class="elementor-widget elementor-widget-{x}' for x in (
+        'heading"><h1>Headline</h1></div>', f'text-editor"><p>{want[1]}</p></div>', f'text-editor"><p>{want[2]}</p></div>'))
+    for page in (
+        f"<div class=content-with-sidebar>{text}{side}</div>",
+        f"<div class=layout-sidebar-right><article>{text}</article>{side}{comments}</div>",
+        f"<body class=search-results-page><div class=search-results-page>{text}</div>{side}<p>(c) us</p>",
+        f"<div class=page>{widgets}{side}</div>",
+        f"<article>{text}</article>{comments}",
+        f"<article>{text}</article><div class=related-posts>{'Text beside the article. ' * 40}</div>",
+        f"<main>{widgets}</main>{side}",
+        f"<div>{text}</div>{comments}",
+    ):
+        assert article_text.main_text(page).split("\n\n")[:3] == want, page
+        assert not any(x in article_text.main_text(page) for x in ("reader", "beside", "Buy")), page
+    assert article_text.main_text("<div class=cookie-banner>We use cookies</div><div class=ad>Buy</div>") == ""
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None, 0), (2, None, "", 0), (3, "u", "<div" * 50, 0), (4, "u", "<b>" * 5000 + "deep", 0), (4, "u", "plain", 0)]
     got = article_text.extract_articles(spark.createDataFrame(rows, PAGES)).collect()
