@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.session import checkpoint_root
 
+WHITE_SPACE = re.compile(rb"[ \t-\r]")
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """URI of a folder name not used before, under the cluster's shared folder."""
@@ -33,7 +36,6 @@ def file_system(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
-
 def shared_object(spark: SparkSession, value):
     """Send ``value`` to the executors once; returns a function that gives it inside tasks.
 
@@ -64,3 +66,13 @@ def slices(batch, most_bytes: int = 1 << 21):
     rows = max(1, int(batch.num_rows * most_bytes / max(batch.nbytes, 1)))
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)
+
+
+def word_lists(data: bytes, most_bytes: int = 1 << 20):
+    """Words between ASCII white space, as lists from about ``most_bytes`` of ``data`` each."""
+    at = 0
+    while at < len(data):
+        found = WHITE_SPACE.search(data, at + most_bytes)
+        end = found.start() if found else len(data)
+        yield data[at:end].split()
+        at = end
