@@ -13,6 +13,8 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from profitloom.llm.pieces import SPACE, tokenizer_file
 from profitloom.llm.storage import shared_object, slices, staged, with_text
 from profitloom.llm.token_files import BYTE_LETTERS
 
-CACHED_STRETCHES = 100_000
+CACHED_STRETCHES = 150_000
 B_BITS = 24  # a link's code is its A id, shifted, and its B id
 # A stretch ends before a single space, and on both sides of a single line break, if other characters
 # surround them; longer white space stays with the characters beside it.
@@ -62,49 +64,56 @@ class TokenAligner:
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace(SPACE, " ").encode() for i in range(self.b.vocab_size())]
 
-    def align(self, text: str) -> list[tuple] | None:
-        """Alignment of each stretch of a space and ``text``; None if the text is empty or the tokens of
-        either tokenizer do not give its bytes back.
+    def align(self, texts: list[str | None]) -> list[list[tuple] | None]:
+        """For each text the alignment of every stretch of a space and the text; None if the text is empty or
+        the tokens of either tokenizer do not give its bytes back.
 
-        A stretch is (its groups as text, numbers of A tokens, B tokens and groups, its links as codes)."""
-        if not text:
-            return None
+        A stretch is (its groups as text, numbers of A and B tokens, its links as 64-bit codes), one link a group."""
         if self.a is None:
             self.load()
+        stretches = [STRETCH.findall(" " + text) if text else [] for text in texts]
+        here = set(chain.from_iterable(stretches))
+        if len(self.known) + len(here) > CACHED_STRETCHES:  # those in use stay
+            self.known = {x: self.known[x] for x in here & self.known.keys()}
         known = self.known
-        if len(known) > CACHED_STRETCHES:
-            known.clear()
-        stretches = STRETCH.findall(" " + text)
-        new = list({x for x in stretches if x not in known})
+        new = list(here - known.keys())
         for at in range(0, len(new), 4096):
             some = new[at : at + 4096]
             # The model puts a space before a text; where a stretch has none, a line break keeps it apart.
             spaced = [x[0] == " " for x in some]
             b_ids = self.b.encode([x[1:] if own else "\n" + x for x, own in zip(some, spaced)], num_threads=1)
-            for x, own, a, b in zip(some, spaced, self.a.encode_batch_fast(some, add_special_tokens=False), b_ids):
-                known[x] = self.groups(x.encode(), a.ids, b if own else b[2:])
-        found = [known[x] for x in stretches]
-        return None if None in found else found
+            for x, own, a, b in zip(some, spaced, self.a_ids(some), b_ids):
+                known[x] = self.groups(x.encode(), a, b if own else b[2:])
+        found = [[known[x] for x in own] for own in stretches]
+        return [own if own and None not in own else None for own in found]
+
+    def a_ids(self, stretches: list[str]) -> list[list[int]]:
+        """A ids of each stretch.  A space and letters are one word to A, which its merge model takes as it is."""
+        merge, ids, rest = self.a.model.tokenize, [], []
+        for x in stretches:
+            if x.removeprefix(" ").isalpha() and (x.isascii() or max(x) < "\u0100"):
+                ids.append([t.id for t in merge(x.encode().decode("latin-1").translate(BYTE_LETTERS))])
+            else:
+                rest.append(x)
+                ids.append(None)
+        others = iter(self.a.encode_batch_fast(rest, add_special_tokens=False))
+        return [next(others).ids if own is None else own for own in ids]
 
     def groups(self, data: bytes, a: list[int], b: list[int]) -> tuple | None:
         """Groups and links of two id lists that both spell ``data``."""
         a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
             return None
-        ends = []
-        for tokens in (a_bytes, b_bytes):
-            own, end = {}, 0
-            for at, token in enumerate(tokens):
-                end += len(token)
-                own[end] = at
-            ends.append(own)
+        a_ends = dict(zip(accumulate(map(len, a_bytes)), count(1)))
+        b_ends = dict(zip(accumulate(map(len, b_bytes)), count(1)))
         groups, links, from_a, from_b = [], [], 0, 0
-        for end in sorted(ends[0].keys() & ends[1].keys()):
-            to_a, to_b = ends[0][end] + 1, ends[1][end] + 1
-            groups.append(",".join(map(str, a[from_a:to_a])) + "|" + ",".join(map(str, b[from_b:to_b])))
-            links.append(a[to_a - 1] << B_BITS | b[to_b - 1])  # no token is empty: only the last two end here
+        a_text, b_text = list(map(str, a)), list(map(str, b))
+        for end in sorted(a_ends.keys() & b_ends.keys()):
+            to_a, to_b = a_ends[end], b_ends[end]
+            groups.append(f"{','.join(a_text[from_a:to_a])}|{','.join(b_text[from_b:to_b])}")
+            links.append(a[to_a - 1] << B_BITS | b[to_b - 1])  # no token is empty: only the last two of a group end here
             from_a, from_b = to_a, to_b
-        return ";".join(groups), len(a), len(b), len(groups), np.array(links, np.int64).tobytes()
+        return ";".join(groups), len(a), len(b), array("q", links).tobytes()
 
 
 def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, columns: list[str], with_groups: bool = False) -> DataFrame:
@@ -124,12 +133,12 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, columns: list[st
         aligner = shared()
         for batch in (some for whole in batches for some in slices(whole)):
             counts, digests, links, texts = [], [], [], []
-            for text in batch.column(place):
-                found = aligner.align(text.as_py()) or []
+            for found in aligner.align(batch.column(place).to_pylist()):
+                found = found or []
                 own = ";".join([x[0] for x in found])
-                counts.append([sum([x[i] for x in found]) for i in (1, 2, 3)])
                 digests.append(hashlib.sha256(own.encode()).hexdigest() if found else "")
-                links.append(np.frombuffer(b"".join([x[4] for x in found]), np.int64))
+                links.append(np.frombuffer(b"".join([x[3] for x in found]), np.int64))
+                counts.append((sum([x[1] for x in found]), sum([x[2] for x in found]), len(links[-1])))
                 if with_groups:
                     texts.append(own)
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in links])]).astype(np.int32)
@@ -144,7 +153,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, columns: list[st
 def count_links(aligned: DataFrame) -> DataFrame:
     """How often each code in ``links`` occurs: one row per ``link``, with ``n``."""
 
-    def count(batches):
+    def add(batches):
         held = []
         for batch in batches:
             held.append(np.unique(batch.column(0).flatten().to_numpy(), return_counts=True))
@@ -160,7 +169,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
         np.add.at(n, at, np.concatenate([np.zeros(0, np.int64), *(x for _, x in held)]))
         return codes, n
 
-    return aligned.select("links").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    return aligned.select("links").mapInArrow(add, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
 
 
 def score_links(aligned: DataFrame, counts: DataFrame, columns: list[str]) -> DataFrame:
