@@ -13,13 +13,15 @@ import hashlib
 import heapq
 import math
 import os
+from array import array
 
 from pyspark.sql import DataFrame, SparkSession
 
 from profitloom.llm.storage import shared_object, slices, with_text
 
 SPACE = "\u2581"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 60_000
+CACHED_PAIRS = 300_000
 
 
 class PieceModel:
@@ -43,32 +45,42 @@ class PieceModel:
         for byte, i in self.bytes.items():
             self.plain[i] = bytes([byte])
         self.names = [str(i) for i in range(len(self.text))]
-        self.automaton = ahocorasick.Automaton()
-        self.left_edge: dict[int, list[tuple[str, float]]] = {}
-        self.right_edge: dict[int, list[tuple[str, float]]] = {}
+        self.size = array("i", map(len, self.text))
+        # The two tokens that merging joins into each token; -1 if it has not been looked up, the token itself if none.
+        self.halves = array("i", [-1]) * len(self.text), array("i", [-1]) * len(self.text)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for piece, i in self.ids.items():  # runs of spaces are merged apart
-            if (len(piece) == 1 or piece.strip(SPACE)) and self._add_edges(piece, i):
-                self.automaton.add_word(piece, (i, len(piece)))
+            if (len(piece) == 1 or piece.strip(SPACE)) and self._find_halves(piece, i):
+                self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
         self.characters = {piece for piece in self.ids if len(piece) == 1}
         self.apart: dict[tuple[int, int], bool] = {}
+        # Words met lately, and those of the time before: what stays in use moves on, the rest is dropped.
         self.words: dict[str, tuple[int, ...]] = {}
+        self.older_words: dict[str, tuple[int, ...]] = {}
 
-    def _add_edges(self, piece: str, i: int) -> bool:
-        """Remember which pieces stood at the token's two edges while merging built it, each with the
-        score of the merge that took it up.  False if merging never builds the token."""
-        halves = self.merged(piece, stop=2)
-        if len(halves) == 1:
-            self.left_edge[i] = self.right_edge[i] = [(piece, -math.inf)]
+    def _find_halves(self, piece: str, i: int) -> bool:
+        """Remember which two tokens merging joins into the token.  False if merging never builds it."""
+        parts = self.merged(piece, stop=2)
+        if len(parts) == 1:
+            self.halves[0][i] = self.halves[1][i] = i
             return True
-        a, b = (self.ids[h] if h in self.ids else -1 for h in halves) if len(halves) == 2 else (-1, -1)
+        a, b = (self.ids.get(part, -1) for part in parts) if len(parts) == 2 else (-1, -1)
         for half in (a, b):
-            if half < 0 or half not in self.left_edge and not self._add_edges(self.text[half], half):
+            if half < 0 or self.halves[0][half] < 0 and not self._find_halves(self.text[half], half):
                 return False
-        self.left_edge[i] = [*self.left_edge[a][:-1], (self.text[a], self.score[i]), (piece, -math.inf)]
-        self.right_edge[i] = [*self.right_edge[b][:-1], (self.text[b], self.score[i]), (piece, -math.inf)]
+        self.halves[0][i], self.halves[1][i] = a, b
         return True
 
+    def _edge(self, token: int, halves: array) -> list[tuple[str, float]]:
+        """Pieces that stood at one edge of the token while merging built it, smallest first, each with the
+        score of the merge that took it up."""
+        pieces = [(self.text[token], -math.inf)]
+        while (half := halves[token]) != token:
+            pieces.append((self.text[half], self.score[token]))
+            token = half
+        return pieces[::-1]
+
     def merged(self, text: str, stop: int = 1) -> list[str]:
         """Pieces of ``text`` by merging step by step, down to ``stop`` pieces at least: the
         best-scored pair first, the leftmost of equals."""
@@ -104,10 +116,10 @@ class PieceModel:
         at any time are known; none of these pairs may merge before one of the two is taken up."""
         known = self.apart.get((left, right))
         if known is None:
-            if len(self.apart) >= 2 * CACHED_WORDS:
+            if len(self.apart) >= CACHED_PAIRS:
                 self.apart.clear()
             ids, score = self.ids, self.score
-            ends, starts = self.right_edge[left], self.left_edge[right]
+            ends, starts = self._edge(left, self.halves[1]), self._edge(right, self.halves[0])
             i = j = 0
             known = True
             while True:
@@ -135,9 +147,10 @@ class PieceModel:
         last: list[int | None] = [None] * len(word)
         if not self.characters.issuperset(word):
             last = [None if c in self.characters else -1 for c in word]  # not in the vocabulary: written as bytes
-        apart, stay_apart = self.apart, self.stay_apart
-        for end, (token, size) in self.automaton.iter(word):
+        apart, stay_apart, sizes = self.apart, self.stay_apart, self.size
+        for end, token in self.automaton.iter(word):
             if last[end] is None:
+                size = sizes[token]
                 if end < size:
                     last[end] = token
                     continue
@@ -166,6 +179,8 @@ class PieceModel:
         if not text:
             return []
         ids: list[int] = []
+        if len(self.words) >= CACHED_WORDS:
+            self.words, self.older_words = {}, self.words
         words, line_break = self.words, self.bytes[10]
         for nth, line in enumerate((" " + text).replace(" ", SPACE).split("\n")):
             if nth:
@@ -186,12 +201,9 @@ class PieceModel:
         return ids
 
     def _remember(self, word: str) -> tuple[int, ...]:
-        if len(self.words) >= CACHED_WORDS:
-            self.words.clear()
-        if word.strip(SPACE):
-            ids = self.encode_word(word)
-        else:
-            ids = tuple(self.ids[p] for p in self.merged(word))
+        ids = self.older_words.get(word)
+        if ids is None:
+            ids = self.encode_word(word) if word.strip(SPACE) else tuple(self.ids[p] for p in self.merged(word))
         if len(word) < 64:
             self.words[word] = ids
         return ids

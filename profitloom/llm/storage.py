@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import re
 import uuid
 
@@ -39,7 +41,8 @@ def file_system(uri: str):
 def shared_object(spark: SparkSession, value):
     """Send ``value`` to the executors once; returns a function that gives it inside tasks.
 
-    A Python worker unpacks it once and keeps it, with what the object remembers, for its later tasks."""
+    A Python worker unpacks it once and keeps it, with what the object remembers, for its later tasks.  Before that it
+    gives the memory of earlier jobs back to the system, as workers outlive jobs."""
     import pickle
 
     from pyspark import cloudpickle
@@ -49,6 +52,9 @@ def shared_object(spark: SparkSession, value):
     def get():
         own = held.value
         if "value" not in own:
+            gc.collect()
+            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+                trim(0)
             own["value"] = pickle.loads(own.pop("packed"))
         return own["value"]
 
