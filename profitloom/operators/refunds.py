@@ -14,7 +14,8 @@ REFUND_COLUMNS = ["refund_id", "store_id", "order_id", "created_at", "amount"]
 
 def issued_refunds(notices: DataFrame) -> DataFrame:
     """One row per refund id, however often its notice was delivered; the
-    amount sums the refund's transactions, unreadable ones counting 0."""
+    amount sums the refund's transactions, unreadable ones counting 0.  A refund without a
+    readable time takes the landing time of its first notice."""
     n = notices.select("store_id", "landed_at", "delivery_id", F.from_json("body", REFUND_PAYLOAD).alias("doc"))
     paid = F.transform(F.coalesce("doc.transactions", F.array()), lambda t: lenient_decimal(t.amount))
     rows = n.filter(F.col("doc.id").isNotNull()).select(
@@ -22,7 +23,7 @@ def issued_refunds(notices: DataFrame) -> DataFrame:
         F.struct(
             "store_id",
             F.col("doc.order_id").alias("order_id"),
-            iso_instant("doc.created_at").alias("created_at"),
+            F.coalesce(iso_instant("doc.created_at"), "landed_at").alias("created_at"),
             F.aggregate(paid, F.lit(0).cast("decimal(12,2)"), lambda a, b: (a + b).cast("decimal(12,2)")).alias("amount"),
         ).alias("_refund"),
         F.struct("landed_at", "delivery_id").alias("_delivery"),

@@ -1,6 +1,6 @@
 -- Stored orders whose issued refunds, each refund id counted once, exceed their refunded amount.
 with n as (
-  select distinct on (body->>'id') body->>'order_id' as order_id, try_cast(body->>'created_at' as timestamptz) as created_at,
+  select distinct on (body->>'id') body->>'order_id' as order_id, coalesce(try_cast(body->>'created_at' as timestamptz), landed_at) as created_at,
          coalesce(list_sum(list_transform(from_json(body->'transactions', '[{"amount":"VARCHAR"}]'),
                                           lambda x: coalesce(try_cast(x.amount as decimal(12,2)), 0))), 0) as amount
   from refund_events where body->>'id' is not null order by body->>'id', landed_at, delivery_id

@@ -33,6 +33,7 @@ TABLE_DDL = {
     "page_no int, body string",
     "app_actions": "action_id bigint, at timestamp, user_id string, store_id string, action string, payload string",
     "refund_events": "delivery_id bigint, store_id string, landed_at timestamp, body string",
+    "sync_calls": "sync_id bigint, store_id string, started_at timestamp, ended_at timestamp, pages int",
     "report_requests": "request_id bigint, user_id string, store_id string, requested_at timestamp, "
     "period string, date_from string, date_to string, currency string",
 }

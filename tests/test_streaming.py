@@ -23,30 +23,45 @@ def insights(day_spend):
                      for d, s in day_spend]}
 
 
-def test_ad_stream_late_error_retracts_and_newest_report_wins(spark, tmp_path):
+def ended_calls(spark, pages_of_calls):
+    """Ended sync calls with their numbers of pages."""
+    return table(spark, "sync_calls", [dict(sync_id=i, pages=n) for i, n in pages_of_calls.items()])
+
+
+def test_no_version_shows_part_of_an_ad_call(spark, tmp_path):
     from profitloom.streaming import ads
 
     stored = table(spark, "ad_days", [dict(store_id="s1", date=day("2026-06-01"), spend=D(1), page_views=0,
                                            view_content=0, add_to_cart=0, initiate_checkout=0, purchases=0,
-                                           updated_at=ts("2026-05-01T00:00:00Z"))])
+                                           updated_at=ts("2026-06-09T00:00:00Z"))])
+    account = page(1, "ad_account", {"id": "act_1", "currency": "GBP"}, "2026-06-03T00:00:00Z")
     deliveries = [
-        [page(1, "ad_account", {"id": "act_1", "currency": "GBP"}, "2026-06-03T00:00:00Z"),
-         page(1, "ad_insights", insights([("2026-06-01", "10"), ("2026-06-02", "5")]), "2026-06-03T00:00:00Z",
-              page_no=1)],
-        [page(2, "ad_insights", insights([("2026-06-01", "20")]), "2026-06-04T00:00:00Z")],
-        # an older report of 06-02 landing late must not replace the newer one
-        [page(3, "ad_insights", insights([("2026-06-02", "99")]), "2026-06-05T00:00:00Z",
+        [account, page(1, "ad_insights", insights([("2026-06-01", "10")]), "2026-06-03T00:00:00Z", page_no=1)],
+        # call 2 has landed in part only; a page of call 1 lands again, its last page is still missing
+        [account, page(2, "ad_insights", insights([("2026-06-01", "20")]), "2026-06-04T00:00:00Z")],
+        [page(1, "ad_insights", insights([("2026-06-02", "5")]), "2026-06-05T00:00:00Z", "2026-06-03T00:00:00Z", page_no=2)],
+        # an older report of 06-02 that lands late must not replace the newer one, but sets a day of its own
+        [page(3, "ad_insights", insights([("2026-06-02", "99"), ("2026-06-03", "7")]), "2026-06-06T00:00:00Z",
               fetched="2026-06-02T00:00:00Z")],
-        # sync call 2 fails after its data page already landed
-        [page(2, "ad_insights", {"error": {"message": "made-up failure"}}, "2026-06-06T00:00:00Z", page_no=1)],
+        # call 2 fails after its data page already landed; call 4 has not ended
+        [page(2, "ad_insights", {"error": {"message": "made-up failure"}}, "2026-06-07T00:00:00Z", page_no=1),
+         page(4, "ad_insights", insights([("2026-06-01", "40")]), "2026-06-07T00:00:00Z")],
+        [page(5, "ad_insights", insights([("2026-06-01", "50")]), "2026-06-08T00:00:00Z"),
+         page(6, "ad_insights", insights([("2026-06-01", "60")]), "2026-06-08T01:00:00Z")],
     ]
+    calls = ended_calls(spark, {1: 3, 2: 2, 3: 1, 5: 1, 6: 1})
     landing = str(tmp_path / "landing")
-    land(spark, landing, deliveries)
-    store = ads.stream_ad_restatements(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), stored,
-                                       pages(spark, []))
-    out = {r["date"].isoformat(): r for r in store.read("ad_days", store.latest()).collect()}
-    assert out["2026-06-01"]["spend"] == D(10) and out["2026-06-01"]["purchases"] == 2
-    assert out["2026-06-02"]["spend"] == D(5)
+    for some in (deliveries[:3], deliveries[3:]):  # stopped and started again
+        land(spark, landing, some)
+        store = ads.stream_ad_restatements(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), stored, calls)
+    published = [{r["date"].day: int(r["spend"]) for r in ads.current_ad_days(store, v).collect()} for v in range(7)]
+    assert published == [{1: 1}, {1: 1}, {1: 1}, {1: 10, 2: 5}, *[{1: 10, 2: 5, 3: 7}] * 2, {1: 60, 2: 5, 3: 7}]
+    changes = store.read("ad_changes", store.latest()).orderBy("published_at", "date").collect()
+    assert [(r["sync_id"], r["date"].day, r["spend_before"], r["spend"]) for r in changes] == [
+        (1, 1, D(1), D(10)), (1, 2, None, D(5)), (3, 3, None, D(7)), (5, 1, D(10), D(50)), (6, 1, D(50), D(60))]
+    assert changes[0]["published_at"] == ts("2026-06-05T00:00:00Z")
+    (held,) = store.read("ad_held", store.latest()).collect()
+    assert held["sync_id"] == 4
 
 
 def test_ad_stream_uses_rate_landed_before_the_call(spark, tmp_path):
@@ -58,15 +73,21 @@ def test_ad_stream_uses_rate_landed_before_the_call(spark, tmp_path):
          page(1, "ad_insights", insights([("2026-06-01", "10")]), "2026-06-02T00:00:00Z", page_no=1),
          page(2, "ad_account", {"id": "act_2", "currency": "EUR"}, "2026-06-02T00:00:00Z", store="s2"),
          page(2, "ad_insights", insights([("2026-06-01", "10")]), "2026-06-02T00:00:00Z", store="s2", page_no=1)],
-        [page(10, "fx", {"base": "USD", "rates": {"GBP": 0.9}}, "2026-06-03T00:00:00Z", store=None)],
+        # fetched before the first rate page, so it never holds; then the next rates
+        [page(10, "fx", {"base": "USD", "rates": {"GBP": 0.7}}, "2026-06-02T12:00:00Z", "2026-05-31T00:00:00Z", store=None),
+         page(11, "fx", {"base": "USD", "rates": {"GBP": 0.9}}, "2026-06-03T00:20:00Z", store=None),
+         page(12, "fx", {"base": "USD", "rates": {"GBP": 0.8}}, "2026-06-03T00:40:00Z", store=None),
+         page(3, "ad_account", {"id": "act_3", "currency": "USD"}, "2026-06-03T00:10:00Z", store="s3"),
+         page(3, "ad_insights", insights([("2026-06-01", "10"), ("2026-06-02", "20")]), "2026-06-03T00:30:00Z", store="s3", page_no=1)],
     ]
     landing = str(tmp_path / "landing")
     land(spark, landing, deliveries)
     store = ads.stream_ad_restatements(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"),
-                                       table(spark, "ad_days", []), pages(spark, []))
-    out = {r["store_id"]: r for r in store.read("ad_days", store.latest()).collect()}
+                                       table(spark, "ad_days", []), ended_calls(spark, {1: 2, 2: 2, 3: 2}))
+    out = {r["store_id"]: r for r in ads.current_ad_days(store).collect()}
     assert out["s1"]["spend"] == D(5) and out["s1"]["fx_missing"] is False
     assert out["s2"]["spend"] == D(10) and out["s2"]["fx_missing"] is True
+    assert out["s3"]["spend"] in (D(9), D(18)) and out["s3"]["fx_missing"] is False
 
 
 def test_order_stream_never_regresses_and_restarts(spark, tmp_path):
@@ -117,6 +138,7 @@ def test_order_stream_equal_fetch_times_resolve_as_the_batch_does(spark, tmp_pat
     landing = str(tmp_path / "landing")
     land(spark, landing, [[later_page], [earlier_page]])
     store = orders.stream_order_upserts(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), initial)
+    assert store.written("order_changes") == [1, 2]
     (streamed,) = store.read("shop_orders", store.latest()).collect()
     (batch,) = merges.sync_orders(initial["shop_orders"], pages(spark, [later_page, earlier_page])).collect()
     assert streamed["total"] == batch["total"] == D(50)
@@ -176,7 +198,8 @@ def test_ledger_stream_equals_the_history_of_its_final_tables(spark, tmp_path):
          page(4, "ad_insights", insights([("2026-06-05", "5")]), "2026-06-06T00:00:00Z")],
     ]
     tables = {n: table(spark, n, []) for n in
-              ("shop_settings", "shop_orders", "order_lines", "ad_days", "adjustments", "feed_pages", "products")}
+              ("shop_settings", "shop_orders", "order_lines", "ad_days", "adjustments", "products")}
+    tables["sync_calls"] = ended_calls(spark, {4: 1})
     tables["shops"] = table(spark, "shops", [dict(store_id="s1", account_id="a", name="n", currency="GBP", revenue_goal=D(0),
                                                   created_at=ts("2026-01-01T00:00:00Z"))])
     tables["variants"] = table(spark, "variants", [dict(variant_id="v", product_id="p", store_id="s1", price=D(10), cost=D(4),
@@ -206,5 +229,30 @@ def test_order_stream_skips_tables_a_batch_cannot_change(spark, tmp_path):
                           [page(2, "ad_insights", insights([("2026-06-01", "5")]), "2026-06-03T00:00:00Z")]])
     store = orders.stream_order_upserts(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), initial)
     assert store.latest() == 2
-    assert store._written("shop_orders") == [0, 1] and store._written("products") == [0]
+    assert store.written("shop_orders") == [0, 1] and store.written("products") == [0]
     assert [r["order_id"] for r in store.read("shop_orders", 2).collect()] == ["A"]
+
+
+def test_order_stream_writes_only_touched_parts(spark, tmp_path):
+    from profitloom.streaming import orders
+
+    def order(oid):
+        return {"id": oid, "name": "#1", "created_at": "2026-06-01T10:00:00Z", "financial_status": "paid", "currency": "GBP",
+                "total_price": "10", "total_tax": "0", "payment_gateway_names": [], "line_items": []}
+
+    stored = [dict(order_id=f"o{i}", store_id="s1", total=D(1), fetched_at=ts("2026-01-01T00:00:00Z")) for i in range(300)]
+    initial = {"products": table(spark, "products", []), "variants": table(spark, "variants", []),
+               "shop_orders": table(spark, "shop_orders", stored),
+               "order_lines": table(spark, "order_lines", [dict(line_id=i, order_id=f"o{i}", quantity=1) for i in range(300)])}
+    landing = str(tmp_path / "landing")
+    land(spark, landing, [[page(1, "orders", {"orders": [order("o7")]}, "2026-06-02T00:00:00Z")]])
+    store = orders.stream_order_upserts(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), initial, parts=16)
+    parts = {t: [len(store._names(store.path(t, v), "part=")) for v in (0, 1)] for t in ("shop_orders", "order_lines")}
+    assert parts == {"shop_orders": [16, 1], "order_lines": [16, 1]}
+    now = {r["order_id"]: r["total"] for r in orders.current_orders(store).collect()}
+    assert len(now) == 300 and now["o7"] == D(10) and now["o8"] == D(1)
+    assert sorted(r["line_id"] for r in store.read("order_lines", 1).collect()) == [i for i in range(300) if i != 7]
+    one_order = {"orders": [order("o8") | {"line_items": [{"title": "t", "quantity": 1, "price": "1"}]}]}
+    land(spark, landing, [[page(2, "orders", one_order, "2026-06-03T00:00:00Z")]])
+    store = orders.stream_order_upserts(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), initial, parts=16)
+    assert max(r["line_id"] for r in store.read("order_lines", 2).collect()) == 300
