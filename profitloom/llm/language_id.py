@@ -7,7 +7,6 @@ probabilities are the mean over all of its bytes.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,6 @@ from profitloom.llm.storage import slices, with_text
 
 WINDOW = 96
 HIDDEN = 8
-LETTER = re.compile(r"[^\W\d_]")
 NO_LANGUAGE = "und"
 
 
@@ -167,7 +165,7 @@ class LanguageModel:
 
 def as_bytes(text: str | None) -> bytes:
     """Bytes the network reads: empty for a text without letters."""
-    return text.lower().encode() if text and LETTER.search(text) else b""
+    return text.lower().encode() if text and any(map(str.isalpha, text)) else b""
 
 
 def train_language_model(labelled: DataFrame, sample_rows: int = 8000, steps: int = 600) -> LanguageModel:

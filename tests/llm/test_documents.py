@@ -107,6 +107,9 @@ def test_models_hold_on_unseen_documents(spark, sf001, odd):
     unseen = quality.document_quality(spark, sf001).where("held_out").join(labels, "doc_id").collect()
     assert np.mean([r["quality"] == r["predicted"] for r in unseen]) > 0.95
     model = language_id.LanguageModel(["x", "y"])
+    signs = spark.createDataFrame([(i, t, None, None, 1) for i, t in enumerate(["½ 20", "²", "①", "Ⅷ _", "a²"])], DOCS)
+    signs = language_id.identify_languages(signs, model, ["doc_id"]).orderBy("doc_id").collect()
+    assert [r["lang_pred"] == "und" for r in signs] == [True] * 4 + [False]
     named = language_id.identify_languages(odd, model, ["doc_id"]).collect()
     assert len(named) == odd.count() and {r["lang_pred"] for r in named if r["doc_id"] < 3} == {"und"}
 
