@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.llm.storage import slices, with_text
+from profitloom.llm.storage import slices, tidy, with_text
 
 WINDOW = 96
 HIDDEN = 8
@@ -214,7 +214,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, columns: list[str]
                 [*columns, "lang_pred", "score"],
             )
 
-    return rows.mapInArrow(label, schema)
+    return rows.mapInArrow(tidy(label), schema)
 
 
 def held_out(id_col: str, folds: int, fold: int):

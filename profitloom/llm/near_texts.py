@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from profitloom.llm.components import connected_components, spanning_roots
 from profitloom.llm.shingles import COORDINATES, band_keys, dart_signatures, mix, shingle_cells, sketch_bytes
-from profitloom.llm.storage import slices, staged
+from profitloom.llm.storage import slices, staged, tidy
 
 TILE_ROWS = 1024
 # Three standard deviations of the estimate at the threshold.
@@ -43,7 +43,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                 )
 
     return docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text")).where(
-        "doc is not null").mapInArrow(sign, "doc long, a long, b long, bands array<long>, sketch binary")
+        "doc is not null").mapInArrow(tidy(sign), "doc long, a long, b long, bands array<long>, sketch binary")
 
 
 def among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -149,7 +149,7 @@ def near_text_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     found = staged(
         tiles(members, sketches).select("key", "p", "q", "part", "node", "sketch").mapInArrow(
-            estimate, "node long, other long, key long, p int, q int, part int"), "estimated-links")
+            tidy(estimate), "node long, other long, key long, p int, q int, part int"), "estimated-links")
     sure = staged(connected_components(found.where("other is not null").select(F.col("node").alias("a"), F.col("other").alias("b"))),
                   "certain-groups")
     unsure = found.where("other is null").select("key", "p", "q", "part", "node").join(sure, "node", "left").withColumn(
@@ -169,7 +169,7 @@ def near_text_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     texts = among(
         docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text")),
-        unsure.select("node").distinct()).mapInArrow(weigh, "node long, cells binary")
+        unsure.select("node").distinct()).mapInArrow(tidy(weigh), "node long, cells binary")
 
     def settle(batches):
         """Links between groups that the shingles themselves confirm, most likely pairs first."""
@@ -192,7 +192,7 @@ def near_text_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
 
     settled = staged(
         tiles(unsure, sketches.join(texts, "node")).select("key", "p", "q", "part", "node", "component", "sketch", "cells")
-        .mapInArrow(settle, "a long, b long"), "settled-links")
+        .mapInArrow(tidy(settle), "a long, b long"), "settled-links")
     groups = connected_components(sure.select(F.col("node").alias("a"), F.col("component").alias("b")).union(settled))
     named = (
         signed.select("doc", "a", "b").distinct().join(classes, ["a", "b"]).join(groups, "node", "left")

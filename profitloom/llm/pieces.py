@@ -17,7 +17,7 @@ from array import array
 
 from pyspark.sql import DataFrame, SparkSession
 
-from profitloom.llm.storage import shared_object, slices, with_text
+from profitloom.llm.storage import shared_object, slices, tidy, with_text
 
 SPACE = "\u2581"
 CACHED_WORDS = 60_000
@@ -253,7 +253,7 @@ def encode_pieces(docs: DataFrame, model: bytes, columns: list[str], with_ids: b
                 made.append(pa.array([x.to_numpy() for x in kept], pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(columns)], *made], schema.names)
 
-    return rows.mapInArrow(encode, schema)
+    return rows.mapInArrow(tidy(encode), schema)
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

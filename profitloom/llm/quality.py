@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.llm.language_id import held_out
-from profitloom.llm.storage import with_text
+from profitloom.llm.storage import tidy, with_text
 
 KINDS = {
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", "lower": b"abcdefghijklmnopqrstuvwxyz", "digit": b"0123456789",
@@ -101,7 +101,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 2
 
     found = (
         docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("text", "_q")
-        .mapInArrow(measure, "q int, x array<double>").toPandas()
+        .mapInArrow(tidy(measure), "q int, x array<double>").toPandas()
     )
     rows = np.array([[q, *x] for q, x in zip(found["q"], found["x"])]).reshape(-1, 1 + len(features("")))
     rows = np.unique(rows, axis=0)  # also an order that does not depend on arrival
@@ -128,7 +128,7 @@ def score_quality(docs: DataFrame, model: PreferenceRanker, columns: list[str])
                 schema.names,
             )
 
-    return rows.mapInArrow(score, schema)
+    return rows.mapInArrow(tidy(score), schema)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

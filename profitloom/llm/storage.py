@@ -38,11 +38,31 @@ def file_system(uri: str):
     return fs.FileSystem.from_uri(uri)
 
 
+def release_memory() -> None:
+    """Give this process's unused memory back to the system.  Python workers outlive their jobs, and many
+    of them share an executor's memory."""
+    import pyarrow as pa
+
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def tidy(task):
+    """A task for ``mapInArrow`` that gives its memory back when it ends."""
+
+    def run(batches):
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def shared_object(spark: SparkSession, value):
     """Send ``value`` to the executors once; returns a function that gives it inside tasks.
 
-    A Python worker unpacks it once and keeps it, with what the object remembers, for its later tasks.  Before that it
-    gives the memory of earlier jobs back to the system, as workers outlive jobs."""
+    A Python worker unpacks it once and keeps it, with what the object remembers, for its later tasks."""
     import pickle
 
     from pyspark import cloudpickle
@@ -52,9 +72,7 @@ def shared_object(spark: SparkSession, value):
     def get():
         own = held.value
         if "value" not in own:
-            gc.collect()
-            if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-                trim(0)
+            release_memory()
             own["value"] = pickle.loads(own.pop("packed"))
         return own["value"]
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from profitloom.llm.pieces import SPACE, tokenizer_file
-from profitloom.llm.storage import shared_object, slices, staged, with_text
+from profitloom.llm.storage import shared_object, slices, staged, tidy, with_text
 from profitloom.llm.token_files import BYTE_LETTERS
 
 CACHED_STRETCHES = 150_000
@@ -147,7 +147,7 @@ def align_tokens(docs: DataFrame, tokenizer: str, model: bytes, columns: list[st
                  pa.array(digests, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(links))),
                  *[pa.array(texts, pa.string())] * with_groups], schema.names)
 
-    return rows.mapInArrow(align, schema)
+    return rows.mapInArrow(tidy(align), schema)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
         np.add.at(n, at, np.concatenate([np.zeros(0, np.int64), *(x for _, x in held)]))
         return codes, n
 
-    return aligned.select("links").mapInArrow(add, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    return aligned.select("links").mapInArrow(tidy(add), "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
 
 
 def score_links(aligned: DataFrame, counts: DataFrame, columns: list[str]) -> DataFrame:
@@ -196,7 +196,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, columns: list[str]) -> Da
                 [*batch.columns[: len(columns)], pa.array(sizes, pa.int64()),
                  *(pa.array(x[edges[1:]] - x[edges[:-1]]) for x in sums)], schema.names)
 
-    return aligned.select(*columns, "links").mapInArrow(score, schema)
+    return aligned.select(*columns, "links").mapInArrow(tidy(score), schema)
 
 
 def document_token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
