@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.operators import actions, governance, ledger, merges
+from profitloom.operators import actions, doubles, governance, ledger, merges
 from profitloom.operators.settings import effective_settings
 from profitloom.plans.actions import STORED, abandoned_accounts
 from profitloom.plans.history import HISTORY_END, HISTORY_START, daily_pnl_history
@@ -111,3 +111,13 @@ def full_sync(spark: SparkSession, root: str, out_root: str | None = None) -> Da
     facts = ledger.fact_ledger(new["shop_orders"], new["order_lines"], new["ad_days"], t.adjustments)
     after = ledger.daily_pnl_history(t.shops, facts, settings, HISTORY_START, HISTORY_END)
     return restated_days(daily_pnl_history(spark, root), after)
+
+
+def doubled_order_lines(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Find orders whose lines were stored twice, write the order lines without the surplus copies under
+    ``out_root`` (a new folder in the shared checkpoint folder by default) and return those orders."""
+    out_root = out_root or f"{checkpoint_root(spark)}/single-lines-{uuid.uuid4().hex}"
+    t = TableSet(spark, root)
+    doubled = _write(spark, doubles.doubled_orders(t.shop_orders, t.order_lines), out_root, "doubled_orders")
+    _write(spark, doubles.without_surplus(t.order_lines, doubled), out_root, "order_lines")
+    return doubled

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from profitloom.plans import actions, catalog, dashboard, feeds, history
+from profitloom.plans import actions, batch, catalog, dashboard, feeds, history
 from profitloom.plans.reference_sql import reference_sql
 from tests.compare import _norm, assert_same_rows, duck_rows
 
@@ -35,6 +35,7 @@ JOBS = {
     "monthly_ad_spend": (history.monthly_ad_spend, ["store_id", "month"]),
     "monthly_adjustments": (history.monthly_adjustments, ["store_id", "month"]),
     "daily_pnl_history": (history.daily_pnl_history, ["store_id", "date"]),
+    "doubled_order_lines": (batch.doubled_order_lines, ["order_id"]),
     "constraint_audit": (actions.constraint_audit, ["table_name", "rule"]),
     "ingest_orders": (feeds.ingest_orders, ["order_id"]),
     "ingest_order_items": (feeds.ingest_order_items, ["order_id", "line_no"]),
