@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from profitloom.llm.storage import shared_object, slices, tidy, with_text
 
 SPACE = "\u2581"
-CACHED_WORDS = 60_000
+CACHED_WORDS = 150_000
 CACHED_PAIRS = 300_000
 
 
 class PieceModel:
     """A SentencePiece BPE vocabulary with byte fallback, an added leading space and no other normalisation."""
 
-    def __init__(self, serialized: bytes):
+    def __init__(self, serialized: bytes, cached_words: int = CACHED_WORDS):
         import ahocorasick
         from sentencepiece import sentencepiece_model_pb2 as proto
 
@@ -55,6 +55,7 @@ class PieceModel:
         self.automaton.make_automaton()
         self.characters = {piece for piece in self.ids if len(piece) == 1}
         self.apart: dict[tuple[int, int], bool] = {}
+        self.cached_words = cached_words
         # Words met lately, and those of the time before: what stays in use moves on, the rest is dropped.
         self.words: dict[str, tuple[int, ...]] = {}
         self.older_words: dict[str, tuple[int, ...]] = {}
@@ -179,7 +180,7 @@ class PieceModel:
         if not text:
             return []
         ids: list[int] = []
-        if len(self.words) >= CACHED_WORDS:
+        if len(self.words) >= self.cached_words:
             self.words, self.older_words = {}, self.words
         words, line_break = self.words, self.bytes[10]
         for nth, line in enumerate((" " + text).replace(" ", SPACE).split("\n")):
@@ -221,15 +222,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_pieces(docs: DataFrame, model: bytes, columns: list[str], with_ids: bool = False) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, columns: list[str], with_ids: bool = False,
+                  cached_words: int = CACHED_WORDS) -> DataFrame:
     """``columns`` of every row with ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of its ``text``,
     and the ``ids`` themselves if asked for.
 
     The digests are of the decimal ids joined by commas and of the decoded text in UTF-8.  A null
-    text counts as empty: no ids.  ``model`` is a serialized SentencePiece model; its tables are built once and sent to each executor."""
+    text counts as empty: no ids.  ``model`` is a serialized SentencePiece model; its tables are built once and sent to each executor.
+    Fewer ``cached_words`` take less memory and more time."""
     from pyspark.sql.types import StructType
 
-    shared = shared_object(docs.sparkSession, PieceModel(model))
+    shared = shared_object(docs.sparkSession, PieceModel(model, cached_words))
     rows, place = with_text(docs, columns)
     made = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
     schema = StructType([*docs.select(*columns).schema, *StructType.fromDDL(made)])
