@@ -58,8 +58,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """SentencePiece ids of every document."""
-    return pieces.encode_pieces(docs, pieces.tokenizer_file("piece_bpe_32k.model"), ["doc_id"], with_ids=True)
+    """SentencePiece ids of every document; few words are remembered, as earlier stages hold memory too."""
+    model = pieces.tokenizer_file("piece_bpe_32k.model")
+    return pieces.encode_pieces(docs, model, ["doc_id"], with_ids=True, cached_words=60_000)
 
 
 STAGES = [
