@@ -9,7 +9,7 @@ settled by their shingles, unless other links already connect them.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profitloom.llm.components import connected_components, spanning_roots
@@ -22,28 +22,34 @@ MARGIN = 0.055
 FILTER_BITS = 1 << 24
 
 
+def row_key() -> Column:
+    """A hash of doc_id and text: rows that share a doc_id but not a text stay apart."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc``, two hashes ``a`` and ``b`` of its whole shingle set, ``bands`` and ``sketch`` of each text with a word."""
+    """``node`` (the row's key), ``doc``, ``bands``, ``sketch`` and two hashes ``a`` and ``b`` of the whole
+    shingle set of each row; the hashes are null for a text without a word."""
 
     def sign(batches):
         import pyarrow as pa
 
         for batch in batches:
             for some in slices(batch):
-                cells, counts = shingle_cells(some.column(1).to_pylist())
-                own = np.flatnonzero(counts)
-                made, ends = dart_signatures(cells, counts)[own], np.cumsum(counts)[own] - 1
-                sums = [np.cumsum(mix(cells + np.uint64(k)))[ends] for k in (1, 2)] if len(own) else [np.zeros(0, "u8")] * 2
+                cells, counts = shingle_cells(some.column(2).to_pylist())
+                made, ends = dart_signatures(cells, counts), np.cumsum(counts)
+                sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(cells + np.uint64(k)))])[ends] for k in (1, 2)]
                 seals = [np.diff(x, prepend=np.uint64(0)).view(np.int64) for x in sums]
                 bands = pa.FixedSizeListArray.from_arrays(pa.array(band_keys(made).ravel()), 26).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0).take(pa.array(own)), *map(pa.array, seals), bands,
+                    [some.column(0), some.column(1), *[pa.array(x, mask=counts == 0) for x in seals], bands,
                      pa.array([x.tobytes() for x in sketch_bytes(made)], pa.binary())],
-                    ["doc", "a", "b", "bands", "sketch"],
+                    ["node", "doc", "a", "b", "bands", "sketch"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text")).where(
-        "doc is not null").mapInArrow(tidy(sign), "doc long, a long, b long, bands array<long>, sketch binary")
+    return docs.select(
+        row_key().alias("node"), F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text")
+    ).mapInArrow(tidy(sign), "node long, doc long, a long, b long, bands array<long>, sketch binary")
 
 
 def among(rows: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -103,18 +109,20 @@ def near_estimates(sketches: np.ndarray, parts: np.ndarray, two_parts: bool, lea
 
 
 def near_text_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """``doc_id``, ``group_id`` and ``kept`` for every row of ``docs``: texts that are linked, directly or through
-    others, by a similarity of ``least`` or more share the smallest doc_id among them, which is kept.
+    """``doc_id``, ``group_id``, ``kept`` and ``row_key`` for every row of ``docs``: texts that are linked, directly
+    or through others, by a similarity of ``least`` or more share the smallest doc_id among them, whose row is kept.
 
     Similarity is the weighted Jaccard index of the texts' shingles.  Null texts and texts without a word
-    are groups of their own; a null doc_id has a null group and is kept; rows that repeat a
-    doc_id are in one group.  Equal texts are compared once.  A bucket of more than ``TILE_ROWS`` texts is
+    are groups of their own.  Rows are told apart by ``row_key``, a hash of doc_id and text, so different texts
+    under one doc_id are grouped each by its own likeness; rows alike in both have equal results.  Rows without a
+    doc_id take part, and are kept only in groups without any doc_id.  Equal texts are compared once.  A bucket of more than ``TILE_ROWS`` texts is
     compared in tiles by several tasks, and tasks return at most one link per text and tile, never all pairs."""
     signed = staged(signatures(docs), "signatures")
-    classes = signed.groupBy("a", "b").agg(F.min("doc").alias("node"))
-    sketches = signed.select(F.col("doc").alias("node"), "sketch")
-    spread = signed.select("doc", "a", "b", "bands").join(classes, ["a", "b"]).where("doc = node").select(
-        "node", F.explode("bands").alias("key"))
+    classes = signed.where("a is not null").groupBy("a", "b").agg(
+        F.min(F.struct(F.col("doc").isNull().alias("none"), "doc", "node")).alias("first"))
+    sketches = signed.select("node", "sketch").dropDuplicates(["node"])
+    spread = signed.select("node", "bands").join(classes.select("first.node"), "node", "left_semi").dropDuplicates(
+        ["node"]).select("node", F.explode("bands").alias("key"))
     shared = spread.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("n") / TILE_ROWS).cast("int")
     part = F.pmod(F.xxhash64("node", "key"), F.col("_parts")).cast("int")
@@ -168,8 +176,8 @@ def near_text_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
                     [some.column(0), pa.array([np.unique(x.astype("<u4")).tobytes() for x in sets], pa.binary())], ["node", "cells"])
 
     texts = among(
-        docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text")),
-        unsure.select("node").distinct()).mapInArrow(tidy(weigh), "node long, cells binary")
+        docs.select(row_key().alias("node"), F.col("text").cast("string").alias("text")),
+        unsure.select("node").distinct()).mapInArrow(tidy(weigh), "node long, cells binary").dropDuplicates(["node"])
 
     def settle(batches):
         """Links between groups that the shingles themselves confirm, most likely pairs first."""
@@ -194,14 +202,14 @@ def near_text_groups(docs: DataFrame, least: float = 0.8) -> DataFrame:
         tiles(unsure, sketches.join(texts, "node")).select("key", "p", "q", "part", "node", "component", "sketch", "cells")
         .mapInArrow(tidy(settle), "a long, b long"), "settled-links")
     groups = connected_components(sure.select(F.col("node").alias("a"), F.col("component").alias("b")).union(settled))
-    named = (
-        signed.select("doc", "a", "b").distinct().join(classes, ["a", "b"]).join(groups, "node", "left")
-        .groupBy("doc").agg(F.min(F.coalesce("component", "node")).alias("_group"))
-    )
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
-    group = F.coalesce("_group", "doc_id")
-    return rows.join(named, F.col("doc_id") == F.col("doc"), "left").select(
-        "doc_id", group.alias("group_id"), group.eqNullSafe(F.col("doc_id")).alias("kept"))
+    linked = classes.join(groups, F.col("first.node") == F.col("node"), "left").select(
+        "a", "b", "first", F.coalesce("component", "first.node").alias("component"))
+    heads = linked.groupBy("component").agg(F.min("first").alias("head"))
+    named = linked.join(heads, "component").select("a", "b", "head")
+    wordless = F.col("a").isNull()
+    return signed.select("node", "doc", "a", "b").join(named, ["a", "b"], "left").select(
+        F.col("doc").alias("doc_id"), F.when(wordless, F.col("doc")).otherwise(F.col("head.doc")).alias("group_id"),
+        (wordless | (F.col("node") == F.col("head.node"))).alias("kept"), F.col("node").alias("row_key"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
