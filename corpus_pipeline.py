@@ -40,15 +40,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-equal ones: the one with the smallest doc_id.  Of rows that
-    repeat its doc_id one stays; rows without a doc_id all stay."""
-    groups = near_texts.near_text_groups(docs)
-    counted = staged(
-        groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id"))
+    """One document of each group of near-equal ones: the one with the smallest doc_id.  Different texts that
+    share a doc_id, or have none, are judged each on its own; of rows alike in doc_id and text one stays.
+    Null texts and texts without a word are never near-equal to another."""
+    gone = staged(
+        near_texts.near_text_groups(docs).groupBy(F.col("row_key").alias("_key"))
         .agg(F.first("kept").alias("_kept"), F.count("*").alias("_n")).where("not _kept or _n > 1"), "repeated-documents")
-    same = F.col("doc_id") == F.col("_id")
-    repeated = docs.join(counted.where("_kept"), same, "left_semi").dropDuplicates(["doc_id"])
-    return docs.join(counted, same, "left_anti").unionByName(repeated)
+    same = near_texts.row_key() == F.col("_key")
+    repeated = docs.join(gone.where("_kept"), same, "left_semi").withColumn("_key", near_texts.row_key())
+    return docs.join(gone, same, "left_anti").unionByName(repeated.dropDuplicates(["_key"]).drop("_key"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
