@@ -21,7 +21,7 @@ from profitloom.functions.columns import (
     overhead_units,
     units_to_money,
 )
-from profitloom.operators.economics import line_rollup, net_revenue
+from profitloom.operators.economics import net_revenue
 from profitloom.operators.periods import date_spine
 
 # Ledger value columns and their per-row types before summing.
@@ -55,7 +55,8 @@ def _leg(df: DataFrame, values: dict[str, str]) -> DataFrame:
 def fact_ledger(orders: DataFrame, lines: DataFrame, ad_days: DataFrame, adjustments: DataFrame,
                 excluded_statuses=("cancelled",)) -> DataFrame:
     """Unpriced daily ledger: per (store_id, date) the sums of counted, dated
-    orders (with their lines' cost of goods), ad days and adjustments."""
+    orders, their lines, ad days and adjustments.  Lines meet their orders once and
+    are summed straight into shop-days; lines of other orders drop out there."""
     o = orders.select(
         "order_id",
         "store_id",
@@ -65,22 +66,22 @@ def fact_ledger(orders: DataFrame, lines: DataFrame, ad_days: DataFrame, adjustm
         "total_tax",
         counted_status(excluded=excluded_statuses).alias("_counted"),
     ).filter(F.col("_counted") & F.col("date").isNotNull())
-    o = o.join(line_rollup(lines).select("order_id", "cogs", "units"), "order_id", "left")
     order_leg = _leg(
         o,
         {
             "revenue": "revenue",
-            "cogs": "coalesce(cogs, 0)",
             "recorded_fees": "CASE WHEN transaction_fee > 0 THEN transaction_fee ELSE 0 END",
             "fallback_base": "CASE WHEN transaction_fee > 0 THEN 0 ELSE revenue END",
             "tax": "total_tax",
-            "units": "coalesce(units, 0)",
             "orders": "1",
         },
     )
+    sold = o.select("order_id", "store_id", "date").join(
+        lines.select("order_id", "unit_cost", "quantity"), "order_id")
+    line_leg = _leg(sold, {"cogs": "unit_cost * quantity", "units": "quantity"})
     ad_leg = _leg(ad_days, {"ad_spend": "spend", **{c: c for c in FUNNEL_STAGES}})
     adj_leg = _leg(adjustments, {"extras": "amount"})
-    rows = order_leg.unionByName(ad_leg).unionByName(adj_leg)
+    rows = order_leg.unionByName(line_leg).unionByName(ad_leg).unionByName(adj_leg)
     sums = [F.expr(f"coalesce(sum({c}), CAST(0 AS {t})) AS {c}") for c, t in _LEG_TYPES.items()]
     return rows.groupBy("store_id", "date").agg(*sums)
 

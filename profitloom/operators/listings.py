@@ -100,12 +100,11 @@ def product_stats(products: DataFrame, variants: DataFrame, lines: DataFrame) ->
 
 def product_cost_listing(stats: DataFrame) -> DataFrame:
     """Every product ranked within its shop: best sellers first, then title
-    (binary, nulls last), then product_id.  Products are ranked in
-    buckets of equal sales and first title letters, so a shop with a very large
-    catalogue is ranked by many tasks rather than one."""
+    (binary, nulls last), then product_id.  Products are ranked in buckets of
+    equal sales, and large buckets in pieces cut between titles, so a shop with a very
+    large catalogue, sold or not, is ranked by many tasks rather than one."""
     order = [F.col("units_sold").desc(), F.col("title").asc_nulls_last(), F.col("product_id").asc()]
-    coarse = [(F.col("units_sold"), True), (F.substring("title", 1, 2), False)]
-    return rank_within(stats, "store_id", order, coarse).select(
+    return rank_within(stats, "store_id", order, [(F.col("units_sold"), True)], fine=["title", "product_id"]).select(
         "store_id", "rank", "product_id", "title", "units_sold", "variants_with_cost", "variants_total",
         "cost_min", "cost_max", "cost_state",
     )

@@ -35,16 +35,15 @@ class DashboardInputs:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """Ledger of the shop-days that some request asks for: other orders and
-        their lines are left out before lines are rolled up."""
+        """Ledger of the shop-days that some request asks for: other orders are
+        left out before lines are joined."""
         t = self.t
         ranges = self.periods.selectExpr("store_id", "stack(2, date_from, date_to, prev_from, prev_to) AS (low, high)")
         asked = ranges.where("low <= high").select(
             F.col("store_id").alias("_store"), F.explode(F.sequence("low", "high")).alias("_date")).distinct()
         orders = t.shop_orders.join(
             asked, (F.col("store_id") == F.col("_store")) & (order_date() == F.col("_date")), "left_semi")
-        lines = t.order_lines.join(orders.select("order_id"), "order_id", "left_semi")
-        return ledger.fact_ledger(orders, lines, t.ad_days, t.adjustments)
+        return ledger.fact_ledger(orders, t.order_lines, t.ad_days, t.adjustments)
 
     @cached_property
     def ad_ledger(self) -> DataFrame:

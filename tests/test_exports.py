@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from profitloom.functions import formatting as fmt
@@ -99,6 +100,32 @@ def test_dashboard_bundle_holds_each_order_in_range_once(spark, sf001):
     assert {"store", "connections", "settings", "ad_days", "adjustments"} <= set(doc)
 
 
+def test_dashboard_bundle_adds_up_to_the_dashboard(spark, sf001, monkeypatch):
+    """Revenue, cost of goods, ad spend and adjustments of every request, recomputed from its documents."""
+    from collections import defaultdict
+
+    monkeypatch.setattr(reports, "LIST_ROWS", 2)
+    sums = defaultdict(lambda: defaultdict(float))
+    for row in dashboard.dashboard_bundle(spark, sf001).collect():
+        doc, own = json.loads(row["document"]), sums[row["request_id"]]
+        if row["part"] == "header":
+            own["ad_spend"] += sum(d["spend"] for d in doc["ad_days"])
+            own["stated"] += doc["adjustments"]["amount"]
+        elif row["part"] == "adjustments":
+            assert 1 <= len(doc["adjustments"]) <= 2
+            own["extras"] += sum(a["amount"] for a in doc["adjustments"])
+        elif doc["financial_status"] != "cancelled":
+            own["revenue"] += doc["total"] - doc["refunded_amount"]
+            own["cogs"] += sum(i["unit_cost"] * i["quantity"] for i in doc["items"])
+    want = dashboard.store_dashboard(spark, sf001).collect()
+    assert len(want) == len(sums)
+    for r in want:
+        own = sums[r["request_id"]]
+        assert own["stated"] == pytest.approx(own["extras"], abs=1e-4)
+        for name in ("revenue", "cogs", "ad_spend", "extras"):
+            assert own[name] == pytest.approx(r[name], abs=1e-4), (r["request_id"], name)
+
+
 def test_purge_of_a_shop_an_order_and_a_product(spark):
     rows = {
         "profiles": [dict(user_id="u", account_id="a")],

@@ -94,6 +94,20 @@ def test_distributed_rank_equals_window_rank(spark):
     key = ["store_id", "product_id", "rank"]
     assert got.count() == 400_000
     assert got.select(*key).exceptAll(want.select(*key)).count() == 0
+    cut = rank_within(df, "store_id", order, [(F.col("units_sold"), True)], fine=["title", "product_id"], piece_rows=300)
+    assert cut.count() == 400_000
+    assert cut.select(*key).exceptAll(want.select(*key)).count() == 0
+
+
+def test_one_title_and_no_sales_still_rank_in_many_pieces(spark):
+    from profitloom.operators.ids import _piece_of
+
+    # A made-up catalogue: a million products that share a title and have no sales.
+    df = spark.range(1_000_000).selectExpr("'s' store_id", "0 units_sold", "'Gift' title", "string(id) product_id")
+    pieces = _piece_of(df, ["store_id", "units_sold"], ["title", "product_id"], 20_000).groupBy("_piece").agg(
+        F.count("*").alias("n"), F.min("product_id").alias("low"), F.max("product_id").alias("high")).orderBy("_piece").collect()
+    assert len(pieces) > 25 and sum(r["n"] for r in pieces) == 1_000_000 and max(r["n"] for r in pieces) < 200_000
+    assert all(a["high"] < b["low"] for a, b in zip(pieces, pieces[1:]))
 
 
 def test_results_do_not_depend_on_ansi_mode(spark, sf001):
