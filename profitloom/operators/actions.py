@@ -45,6 +45,11 @@ def _or_zero(c: Column, precision: int, scale: int) -> Column:
 # ---- product costs ---------------------------------------------------------------------------
 
 
+def edited_cost(text) -> Column:
+    """The cost that an edit's text sets; empty or unparsable text sets 0."""
+    return _or_zero(parse_amount(F.col(text), 12, 2), 12, 2)
+
+
 def apply_cost_edits(variants: DataFrame, actions: DataFrame) -> DataFrame:
     """Hand-set costs: set_product_cost sets every variant of (store, product),
     apply_cost_all every variant of the store; the latest action touching a
@@ -71,7 +76,7 @@ def apply_cost_edits(variants: DataFrame, actions: DataFrame) -> DataFrame:
         "title",
         "sku",
         "price",
-        F.when(hit, _or_zero(parse_amount(F.col("_w.cost"), 12, 2), 12, 2)).otherwise(F.col("cost")).alias("cost"),
+        F.when(hit, edited_cost("_w.cost")).otherwise(F.col("cost")).alias("cost"),
         F.when(hit, F.lit("manual")).otherwise(F.col("cost_source")).alias("cost_source"),
         F.when(hit, F.col("_w.at")).otherwise(F.col("updated_at")).alias("updated_at"),
     ).select(*VARIANT_COLUMNS)

@@ -15,9 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.operators import actions, doubles, governance, ledger, merges
+from profitloom.operators import actions, doubles, governance, kpis, ledger, merges
 from profitloom.operators.settings import effective_settings
 from profitloom.plans.actions import STORED, abandoned_accounts
+from profitloom.plans.dashboard import DashboardInputs
 from profitloom.plans.history import HISTORY_END, HISTORY_START, daily_pnl_history
 from profitloom.schemas import TABLE_DDL
 from profitloom.session import checkpoint_root
@@ -32,10 +33,11 @@ def _write(spark: SparkSession, df: DataFrame, out_root: str, name: str) -> Data
     return spark.read.parquet(table_path(out_root, name))
 
 
-def run_sync(spark: SparkSession, root: str, out_root: str, as_of=None) -> dict[str, DataFrame]:
+def run_sync(spark: SparkSession, root: str, out_root: str, as_of=None,
+             newer: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """Apply all landed pages: products, variants and their costs, then
-    orders and their re-costed lines, then daily ad spend."""
-    t = TableSet(spark, root)
+    orders and their re-costed lines, then daily ad spend.  ``newer`` holds tables to start from in place of stored ones."""
+    t = TableSet(spark, root, newer)
     pages = t.feed_pages
     if as_of is None:
         as_of = pages.agg(F.max("landed_at")).first()[0]
@@ -113,6 +115,28 @@ def full_sync(spark: SparkSession, root: str, out_root: str | None = None) -> Da
     return restated_days(daily_pnl_history(spark, root), after)
 
 
+def nightly_refresh(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Bring the stored tables up to date and answer every dashboard request from them.
+
+    First the action log: hand-set costs, saved settings, revenue goals and adjustments.  Then the landed pages, so
+    that hand-set costs survive the sync and reach the lines of synced orders.  All changed tables are written under
+    ``out_root`` (a new folder in the shared checkpoint folder by default); a run over them changes nothing."""
+    out_root = out_root or f"{checkpoint_root(spark)}/nightly-refresh-{uuid.uuid4().hex}"
+    t = TableSet(spark, root)
+    log = t.app_actions
+    edited = {
+        "shops": actions.update_revenue_goals(t.shops, log),
+        "shop_settings": actions.update_cost_settings(t.shop_settings, log),
+        "adjustments": actions.apply_adjustment_actions(t.adjustments, log),
+    }
+    new = {name: _write(spark, df, out_root, name) for name, df in edited.items()}
+    new |= run_sync(spark, root, out_root, newer={"variants": actions.apply_cost_edits(t.variants, log)})
+    d = DashboardInputs(spark, root, new)
+    goals = d.settings.select("store_id", "revenue_goal")
+    answers = kpis.with_goal(kpis.with_ratios(d.totals()).join(goals, "store_id", "left"))
+    return answers.select(*ledger.DASHBOARD_COLUMNS, "margin", "roas", "goal_pct")
+
+
 def doubled_order_lines(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Find orders whose lines were stored twice, write the order lines without the surplus copies under
     ``out_root`` (a new folder in the shared checkpoint folder by default) and return those orders."""

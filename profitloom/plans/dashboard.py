@@ -16,10 +16,10 @@ from profitloom.sources.tables import TableSet
 
 
 class DashboardInputs:
-    """The shared building blocks of the dashboard jobs over one folder."""
+    """The shared building blocks of the dashboard jobs over one folder, or over ``newer`` tables in place of its own."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.t = TableSet(spark, root)
+    def __init__(self, spark: SparkSession, root: str, newer: dict[str, DataFrame] | None = None):
+        self.t = TableSet(spark, root, newer)
 
     @cached_property
     def user_stores(self) -> DataFrame:

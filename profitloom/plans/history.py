@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profitloom.operators import economics, kpis, ledger
+from profitloom.operators import accounts, economics, kpis, ledger, sale_costs
 from profitloom.operators.settings import effective_settings
+from profitloom.sources import feeds
 from profitloom.sources.tables import TableSet
 
 # Calendar span of the reports.
@@ -92,3 +93,18 @@ def product_profit(spark: SparkSession, root: str) -> DataFrame:
     t = TableSet(spark, root)
     settings = effective_settings(t.shops, t.shop_settings)
     return economics.product_profit(t.shop_orders, t.order_lines, t.products, settings)
+
+
+def account_pnl(spark: SparkSession, root: str, start: str = HISTORY_START, end: str = HISTORY_END) -> DataFrame:
+    """Monthly profit and loss per account in GBP, each order converted from its own currency."""
+    t, settings, led = _inputs(spark, root)
+    rates = feeds.ingest_fx_rates(t.feed_pages)
+    months = ledger.monthly_totals(t.shops, led, settings, start, end)
+    return accounts.account_pnl(t.shops, months, accounts.converted_sales(t.shop_orders, settings, rates), rates)
+
+
+def cogs_at_sale(spark: SparkSession, root: str, start: str = HISTORY_START, end: str = HISTORY_END) -> DataFrame:
+    """Monthly profit per shop restated with the cost that every item had when it was sold."""
+    t = TableSet(spark, root)
+    changes = sale_costs.cost_changes_since_sale(t.shop_orders, t.order_lines, t.variants, t.app_actions, start, end)
+    return sale_costs.cogs_at_sale(monthly_pnl(spark, root, start, end), changes)

@@ -33,16 +33,16 @@ def with_defaults(name: str, df: DataFrame) -> DataFrame:
 
 
 class TableSet:
-    """Lazily loaded stored tables of one root folder, by name.
+    """Lazily loaded stored tables of one root folder, by name; ``newer`` holds tables to use in place of stored ones.
 
     Dates in every job are UTC dates of instants, so the session time zone is
     set to UTC when a job opens its tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, newer: dict[str, DataFrame] | None = None):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(newer or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:

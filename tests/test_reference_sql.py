@@ -64,6 +64,8 @@ JOBS = {
     "dashboard_currency": (dashboard.dashboard_currency, ["request_id"]),
     "sync_variants": (feeds.sync_variants, ["variant_id"]),
     "missed_refunds": (catalog.missed_refunds, ["order_id"]),
+    "account_pnl": (history.account_pnl, ["account_id", "month"]),
+    "cogs_at_sale": (history.cogs_at_sale, ["store_id", "month"]),
     "product_profit": (history.product_profit, ["store_id", "product_id", "month"]),
 }
 
