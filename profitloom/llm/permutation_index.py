@@ -4,11 +4,14 @@ Each vector is represented by the order of its nearest pivots and posted, with t
 pivot's place in that order, in the inverted file of each of them.  A query walks the
 files of its own nearest pivots, ranks vectors by the footrule distance of the two
 orders, and measures true distances for the best of them only.
+
+The index is built once, in shards of bounded size that are stored; blocks of queries are sent to every shard.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,42 +19,129 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from profitloom.llm.storage import staged
-from profitloom.llm.vectors import as_doubles, matrix, usable
+from profitloom.llm.vectors import as_doubles, usable
 
 PIVOTS = 256
-NEAREST = 64
-SHARD_ROWS = 8192
-QUERY_ROWS = 256
+# Nearest pivots by which a vector is posted, and those whose files a query walks.
+POSTED = 64
+WALKED = 32
+SHARD_BYTES = 8 << 20
+QUERY_BYTES = 1 << 20
 # Share of a shard's vectors, and the least number of them, whose true distance is measured.
 MEASURED = 0.1
 MEASURED_LEAST = 500
+NO_ID = np.iinfo("i8").min
 
 
-def pivot_order(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Numbers of each row's nearest pivots, nearest first."""
+def pivot_order(x: np.ndarray, pivots: np.ndarray, most: int) -> np.ndarray:
+    """Numbers of each row's ``most`` nearest pivots, nearest first."""
     far = (pivots**2).sum(axis=1) - 2 * x @ pivots.T
-    return np.argsort(far, axis=1, kind="stable")[:, :NEAREST]
+    return np.argsort(far, axis=1, kind="stable")[:, :most]
+
+
+class PivotIndex:
+    """One shard: its different vectors, the ids that share each, and the inverted files of its pivots.
+
+    ``arrays`` is all of it, to be stored and opened again."""
+
+    TYPES = {"ids": "<i8", "id_starts": "<i8", "vectors": "<f8", "pivots": "<i4", "rows": "<i4", "places": "u1", "starts": "<i8"}
+
+    def __init__(self, arrays: dict[str, np.ndarray], size: int):
+        self.arrays = arrays
+        self.vectors = arrays["vectors"].reshape(-1, size)
+        self.pivots = self.vectors[arrays["pivots"]]
+        self.width = min(POSTED, len(self.pivots))
+
+    @classmethod
+    def build(cls, ids: np.ndarray, x: np.ndarray) -> PivotIndex:
+        """Index every row; pivots are vectors at even steps through the sorted different ones."""
+        by_id = np.argsort(ids, kind="stable")
+        x, ids = x[by_id] + 0.0, ids[by_id]
+        keys = np.ascontiguousarray(x).view(np.dtype((np.void, x.shape[1] * 8))).ravel()
+        _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+        members = np.argsort(group, kind="stable")  # of each group, by id
+        distinct = x[first]
+        pivots = np.unique(np.linspace(0, len(first) - 1, PIVOTS).astype("i4"))
+        orders = pivot_order(distinct, distinct[pivots], POSTED)
+        flat = orders.ravel().astype("u2")
+        by_pivot = np.argsort(flat, kind="stable")
+        rows, places = np.divmod(by_pivot, orders.shape[1])
+        return cls({
+            "ids": ids[members], "id_starts": np.searchsorted(group[members], np.arange(len(first) + 1)),
+            "vectors": distinct, "pivots": pivots, "rows": rows, "places": places,
+            "starts": np.searchsorted(flat[by_pivot], np.arange(len(pivots) + 1)),
+        }, x.shape[1])
 
+    def packed(self) -> list[bytes]:
+        return [np.ascontiguousarray(self.arrays[name], kind).tobytes() for name, kind in self.TYPES.items()]
 
-class PivotFiles:
-    """Inverted files of one shard: per pivot the rows that have it among their nearest, and its place there."""
-
-    def __init__(self, orders: np.ndarray, pivots: int):
-        n, width = orders.shape
-        flat = orders.ravel()
-        by_pivot = np.argsort(flat, kind="stable")
-        self.rows, self.places = by_pivot // max(width, 1), by_pivot % max(width, 1)
-        self.starts = np.searchsorted(flat[by_pivot], np.arange(pivots + 1))
-        self.size, self.width = n, width
+    @classmethod
+    def opened(cls, packed: list[bytes], size: int) -> PivotIndex:
+        return cls({name: np.frombuffer(x, kind) for (name, kind), x in zip(cls.TYPES.items(), packed)}, size)
 
     def closeness(self, order: np.ndarray) -> np.ndarray:
-        """Of every row, what the pivots shared with a query take off the largest footrule distance (halved)."""
-        shared = np.zeros(self.size, np.int32)
+        """Of every vector, what the pivots shared with a query take off the largest footrule distance."""
+        shared, starts = np.zeros(len(self.vectors), np.int32), self.arrays["starts"]
         for place, pivot in enumerate(order):
-            own = slice(self.starts[pivot], self.starts[pivot + 1])
-            shared[self.rows[own]] += self.width - np.maximum(self.places[own], place)
+            own = slice(starts[pivot], starts[pivot + 1])
+            shared[self.arrays["rows"][own]] += self.width - np.abs(self.arrays["places"][own].astype("i4") - place)
         return shared
 
+    def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> list[np.ndarray]:
+        """The ``k`` nearest rows found for each query: query ids, a number for each query vector, row ids, distances."""
+        ids, id_starts = self.arrays["ids"], self.arrays["id_starts"]
+        measured = min(len(self.vectors), max(MEASURED_LEAST, math.ceil(MEASURED * len(self.vectors))))
+        out = [], [], [], []
+        for query_id, v, order in zip(query_ids, queries, pivot_order(queries, self.pivots, WALKED)):
+            some = np.argpartition(-self.closeness(order), measured - 1)[:measured]
+            far = np.sqrt(((self.vectors[some] - v) ** 2).sum(axis=1))
+            bar = np.partition(far, min(k, len(far) - 1))[min(k, len(far) - 1)]  # one more: the query itself may be there
+            near = []
+            for d, g in zip(far[far <= bar], some[far <= bar]):
+                same = ids[id_starts[g] : id_starts[g + 1]]
+                near.extend((d, i) for i in same[same != query_id][:k])
+            near = sorted(near)[:k]
+            out[0].extend([query_id] * len(near))
+            out[1].extend([zlib.crc32(v.tobytes())] * len(near))
+            out[2].extend(i for _, i in near)
+            out[3].extend(d for d, _ in near)
+        return [np.array(c, t) for c, t in zip(out, ("i8", "i8", "i8", "f8"))]
+
+
+def _blocks(rows: DataFrame, most_bytes: int, names: list[str], pack) -> DataFrame:
+    """Rows dealt by hash into blocks of equally long vectors of at most ``most_bytes``, each made one
+    row by ``pack(ids, vectors)``."""
+
+    def width(size):  # short vectors weigh as much as what the index keeps of them
+        return 8 * max(size, POSTED)
+
+    def gather(batches):
+        import pyarrow as pa
+
+        ids, vectors, size = [], [], None
+
+        def made():
+            found = pack(np.array(ids, "<i8"), np.array(vectors, float))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([size], pa.int32()), *(pa.array([x], pa.binary()) for x in found)], ["size", *names])
+
+        for batch in batches:
+            for vec_id, v in zip(batch.column(0).to_pylist(), batch.column(1)):
+                v = v.values.to_numpy(zero_copy_only=False)
+                if ids and (len(v) != size or (len(ids) + 1) * width(size) > most_bytes):
+                    yield made()
+                    ids, vectors = [], []
+                size = len(v)
+                ids.append(NO_ID if vec_id is None else vec_id)
+                vectors.append(v)
+        if ids:
+            yield made()
+
+    total = rows.agg(F.sum(8 * F.greatest(F.size("v"), F.lit(POSTED)))).first()[0] or 0
+    parts = max(1, math.ceil(total / (0.8 * most_bytes)))  # leaves room for uneven dealing
+    dealt = rows.select("vec_id", "v").repartition(parts, F.xxhash64("vec_id", "v")).sortWithinPartitions(F.size("v"), "vec_id")
+    return dealt.mapInArrow(gather, ", ".join(["size int", *(f"{n} binary" for n in names)]))
+
 
 def nearest_vectors(embeddings: DataFrame, is_query, k: int = 10) -> DataFrame:
     """The ``k`` nearest rows found for every row that fulfils the column ``is_query``.
@@ -61,50 +151,19 @@ def nearest_vectors(embeddings: DataFrame, is_query, k: int = 10) -> DataFrame:
     zero or hold missing or non-finite components take no part, and vectors of different
     lengths are no neighbours.  Repeated rows are neighbours each, but one query.
 
-    Every row is indexed; only the choice of pivots uses a sample, ``PIVOTS`` vectors with the
-    smallest hashes.  Of equal vectors in a shard one is ranked and the ``k + 1`` smallest ids stand for all."""
+    Every row is indexed and every search goes through the index.  Equal vectors of a shard are ranked as one."""
     rows = embeddings.where(usable()).select(
         F.col("vec_id").cast("long").alias("vec_id"), as_doubles(embeddings).alias("v"), is_query.alias("q"))
-    chosen = rows.select("v").distinct().orderBy(F.xxhash64("v"), "v").limit(PIVOTS).toPandas()["v"]
-    pivots = {size: np.array([x for x in chosen if len(x) == size]) for size in {len(x) for x in chosen}}
-    shards = max(1, math.ceil(rows.count() / SHARD_ROWS))
-
-    def packed(most):
-        def pack(batches):
-            import pyarrow as pa
-
-            ids, vectors, size = [], [], None
-
-            def made():
-                return pa.RecordBatch.from_arrays(
-                    [pa.array([size], pa.int32()), pa.array([np.array(ids, "<i8").tobytes()]),
-                     pa.array([np.concatenate(vectors).tobytes()])], ["size", "ids", "vectors"])
-
-            for batch in batches:
-                for vec_id, v in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    v = v.values.to_numpy(zero_copy_only=False)
-                    if ids and (len(v) != size or len(ids) == most):
-                        yield made()
-                        ids, vectors = [], []
-                    size = len(v)
-                    ids.append(np.iinfo("i8").min if vec_id is None else vec_id)
-                    vectors.append(v)
-            if ids:
-                yield made()
-
-        return pack
-
-    def blocks(some, parts, most):
-        spread = some.repartition(parts, F.xxhash64("vec_id", "v")).sortWithinPartitions(F.size("v"), "vec_id")
-        return spread.select("vec_id", "v").mapInArrow(packed(most), "size int, ids binary, vectors binary")
-
-    index = staged(blocks(rows, shards, SHARD_ROWS).withColumn("shard", F.monotonically_increasing_id()), "vector-shards")
-    queries = rows.where("q").select("vec_id", "v").distinct()
-    asked = staged(blocks(queries, max(1, math.ceil(shards / 32)), QUERY_ROWS), "query-blocks")
-    # Every block of the query set meets every shard; the pairs are dealt by shard.
-    numbers = index.select("shard", F.col("size").alias("_size"))
-    pairs = asked.select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")).join(
-        numbers, F.col("size") == F.col("_size")).drop("_size").join(index.drop("size"), "shard")
+    fields = list(PivotIndex.TYPES)
+    index = staged(
+        _blocks(rows, SHARD_BYTES, fields, lambda ids, x: PivotIndex.build(ids, x).packed())
+        .withColumn("shard", F.monotonically_increasing_id()), "pivot-index")
+    asked = staged(
+        _blocks(rows.where("q").distinct(), QUERY_BYTES, ["query_ids", "queries"], lambda ids, x: [ids.tobytes(), x.tobytes()]),
+        "query-blocks")
+    # Every block of the query set meets every shard of its vector length.
+    numbers = index.select("shard", "size")
+    pairs = asked.join(numbers, "size").join(index.drop("size"), "shard")
 
     def search(batches):
         import pyarrow as pa
@@ -112,9 +171,9 @@ def nearest_vectors(embeddings: DataFrame, is_query, k: int = 10) -> DataFrame:
         for batch in batches:
             for n in range(batch.num_rows):
                 row = {name: batch.column(name)[n].as_py() for name in batch.schema.names}
-                q, x = (np.frombuffer(row[c]).reshape(-1, row["size"]) for c in ("queries", "vectors"))
-                query_ids, ids = (np.frombuffer(row[c], "<i8") for c in ("query_ids", "ids"))
-                found = search_shard(q, query_ids, x, ids, pivots.get(row["size"]), k)
+                shard = PivotIndex.opened([row[name] for name in fields], row["size"])
+                queries = np.frombuffer(row["queries"]).reshape(-1, row["size"])
+                found = shard.search(queries, np.frombuffer(row["query_ids"], "<i8"), k)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "query", "vec_id", "score"])
 
     many = int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -122,40 +181,8 @@ def nearest_vectors(embeddings: DataFrame, is_query, k: int = 10) -> DataFrame:
         search, "query_id long, query long, vec_id long, score double")
     best = Window.partitionBy("query_id", "query").orderBy("score", "vec_id")
     return near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
-
-
-def search_shard(q, query_ids, x, ids, pivots, k):
-    """The ``k`` nearest rows of one shard for each query: query ids, a number for each query vector, row ids, distances."""
-    import zlib
-
-    by_id = np.argsort(ids, kind="stable")
-    x, ids = x[by_id], ids[by_id]
-    keys = np.ascontiguousarray(x + 0.0).view(np.dtype((np.void, x.shape[1] * 8))).ravel()
-    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
-    members = np.argsort(group, kind="stable")  # of each group, by id
-    starts = np.searchsorted(group[members], np.arange(len(first) + 1))
-    distinct = x[first]
-    measured = min(len(first), max(MEASURED_LEAST, math.ceil(MEASURED * len(first))))
-    whole = pivots is None or measured == len(first)
-    if not whole:
-        files, orders = PivotFiles(pivot_order(distinct, pivots), len(pivots)), pivot_order(q, pivots)
-    out = [], [], [], []
-    for n, (query_id, v) in enumerate(zip(query_ids, q)):
-        some = np.arange(len(first))
-        if not whole:
-            close = files.closeness(orders[n])
-            some = np.argpartition(-close, measured - 1)[:measured]
-        far = np.sqrt(((distinct[some] - v) ** 2).sum(axis=1))
-        bar = np.partition(far, min(k, len(far) - 1))[min(k, len(far) - 1)]  # one more: the query itself may be there
-        near = [(d, i) for d, g in zip(far[far <= bar], some[far <= bar])
-                for i in ids[members[starts[g] : min(starts[g + 1], starts[g] + k + 1)]] if i != query_id]
-        near = sorted(near)[:k]
-        out[0].extend([query_id] * len(near))
-        out[1].extend([zlib.crc32(v.tobytes())] * len(near))
-        out[2].extend(i for _, i in near)
-        out[3].extend(d for d, _ in near)
-    return [np.array(c, t) for c, t in zip(out, ("i8", "i8", "i8", "f8"))]
+        F.nullif("query_id", F.lit(int(NO_ID))).alias("query_id"), "rank",
+        F.nullif("vec_id", F.lit(int(NO_ID))).alias("vec_id"), "score")
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

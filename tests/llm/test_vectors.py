@@ -39,3 +39,32 @@ def test_groups_and_neighbours(spark):
         far = np.sqrt(((every - x[q].astype(float)) ** 2).sum(axis=1))
         want = [int(i) for i in ids[np.lexsort([ids, far])] if i != q][:10]
         assert [r["vec_id"] for r in found if r["query_id"] == q] == want
+
+
+def test_index_finds_most_true_neighbours_and_every_tie(spark):
+    """More vectors than are measured for a query, so that the pivots decide; one vector that many rows share,
+    repeated rows, a row without an id, and vectors of another length."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(6000, 16))
+    x[3000:3400] = x[7]
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    rows += rows[:1] * 3 + rows[5:6] * 2 + [(None, x[40].tolist(), 0), (7000, [1.0, 2.0], 0), (7100, [1.0, 4.0], 0)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").withColumn("score", F.lit("kept apart"))
+    asked = (F.col("vec_id") % 100 == 0) | F.col("vec_id").isin(5, 7)
+    found = {}
+    for r in permutation_index.nearest_vectors(df, asked).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
+    assert [i for i, _ in found[7]] == list(range(3000, 3010)) and all(d == 0 for _, d in found[7])
+    assert found[7000] == [(7100, 2.0)] and found[7100] == [(7000, 2.0)]
+    every = np.array([v for _, v, _ in rows[:-2]])
+    ids = np.array([-1 if i is None else i for i, _, _ in rows[:-2]])
+    hits = total = 0
+    for q in {*range(0, 6000, 100), 5} - {7}:
+        far = np.sqrt(((every - x[q]) ** 2).sum(axis=1))
+        want = [(i, d) for d, i in sorted(zip(far.tolist(), ids.tolist())) if i != q][:10]
+        got = [(-1 if i is None else i, d) for i, d in found[q]]
+        assert len(got) == 10 and got == sorted(got, key=lambda r: (r[1], r[0]))
+        hits += len({i for i, _ in got} & {i for i, _ in want})
+        total += 10
+    assert hits >= 0.9 * total
+    assert permutation_index.nearest_vectors(df.limit(0), asked).collect() == []
