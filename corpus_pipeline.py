@@ -23,13 +23,18 @@ def _aside(docs: DataFrame) -> tuple[DataFrame, list[str], list]:
     return docs.toDF(*names), names, [F.col(n).alias(c) for n, c in zip(names, docs.columns)]
 
 
+# Least mean probability of a text's language.  Texts in a language that the model has learned score 0.9 and
+# more for the most part, and those in another one about 0.55 to 0.6.
+SURE_LANGUAGE = 0.55
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that the labelled ones are in; text without a letter, and
-    null or empty text, goes."""
+    """Documents in one of the languages that the labelled ones are in.  Text that scores below ``SURE_LANGUAGE`` for
+    all of them goes, and so does text without a letter, and null or empty text."""
     rows, names, restored = _aside(docs)
     model = language_id.train_language_model(rows)
     return language_id.identify_languages(rows, model, names).where(
-        F.col("lang_pred") != language_id.NO_LANGUAGE).select(restored)
+        (F.col("lang_pred") != language_id.NO_LANGUAGE) & (F.col("score") >= SURE_LANGUAGE)).select(restored)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
