@@ -28,7 +28,7 @@ WALKED = 32
 SHARD_BYTES = 8 << 20
 QUERY_BYTES = 1 << 20
 # Share of a shard's vectors, and the least number of them, whose true distance is measured.
-MEASURED = 0.1
+MEASURED = 0.2
 MEASURED_LEAST = 500
 NO_ID = np.iinfo("i8").min
 

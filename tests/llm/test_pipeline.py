@@ -52,3 +52,13 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, small, name, stage):
     if name == "language":
         assert got.where("text is null or text = '½ 20'").count() == 0
     assert stage(spark, rows.limit(0), small).count() == 0
+
+
+def test_texts_in_a_language_nobody_labelled_score_low(spark, data_dir):
+    """French texts without their labels: many go, and nearly all others stay."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("length(text) > 200 and lang is not null")
+    unnamed = docs.withColumn("source", F.col("lang")).withColumn("lang", F.expr("nullif(lang, 'fr')"))
+    before = {r["source"]: r["count"] for r in unnamed.groupBy("source").count().collect()}
+    after = {r["source"]: r["count"] for r in corpus_pipeline.known_language(spark, unnamed, "").groupBy("source").count().collect()}
+    kept = {lang: after.get(lang, 0) / n for lang, n in before.items()}
+    assert kept.pop("fr") < 0.8 and min(kept.values()) > 0.95
