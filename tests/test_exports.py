@@ -11,7 +11,7 @@ from profitloom.functions import formatting as fmt
 from profitloom.operators import governance, listings, reports
 from profitloom.plans import actions, batch, catalog, dashboard
 from profitloom.sources.tables import TableSet
-from tests.frames import day, table
+from tests.frames import D, day, table, ts
 
 
 def _texts(spark, rows, expr):
@@ -85,7 +85,7 @@ def test_products_bundle_round_trips_to_the_listing(spark, sf001):
 def test_dashboard_bundle_holds_each_order_in_range_once(spark, sf001):
     t = TableSet(spark, sf001)
     bundle = dashboard.dashboard_bundle(spark, sf001)
-    orders = bundle.filter(F.col("part") == "order").select("request_id", "order_id")
+    orders = reports.request_documents(bundle).filter(F.col("part") == "order").select("request_id", "order_id")
     known = t.shops.select("store_id")
     from profitloom.operators import economics, periods
 
@@ -106,7 +106,7 @@ def test_dashboard_bundle_adds_up_to_the_dashboard(spark, sf001, monkeypatch):
 
     monkeypatch.setattr(reports, "LIST_ROWS", 2)
     sums = defaultdict(lambda: defaultdict(float))
-    for row in dashboard.dashboard_bundle(spark, sf001).collect():
+    for row in reports.request_documents(dashboard.dashboard_bundle(spark, sf001)).collect():
         doc, own = json.loads(row["document"]), sums[row["request_id"]]
         if row["part"] == "header":
             own["ad_spend"] += sum(d["spend"] for d in doc["ad_days"])
@@ -126,6 +126,29 @@ def test_dashboard_bundle_adds_up_to_the_dashboard(spark, sf001, monkeypatch):
             assert own[name] == pytest.approx(r[name], abs=1e-4), (r["request_id"], name)
 
 
+def test_dashboard_bundle_writes_shared_days_once(spark):
+    """Two requests share a day: its order and adjustment are written once, and both requests find them."""
+    ranges = [(1, "s", day("2026-06-01"), day("2026-06-02")), (2, "s", day("2026-06-02"), day("2026-06-03"))]
+    periods = spark.createDataFrame(ranges, "request_id long, store_id string, date_from date, date_to date")
+    dates = {"a": "2026-06-01", "b": "2026-06-02", "c": "2026-06-04"}
+    stored = {
+        "shops": [dict(store_id="s", name="S", currency="GBP")], "shop_settings": [], "ad_days": [],
+        "shop_orders": [dict(order_id=o, store_id="s", processed_at=ts(f"{d}T12:00:00Z")) for o, d in dates.items()],
+        "order_lines": [dict(line_id=1, order_id="b", store_id="s", quantity=2)],
+        "adjustments": [dict(adjustment_id=7, store_id="s", date=day("2026-06-02"), label="Rent", amount=D(5))],
+    }
+    t = {name: table(spark, name, rows) for name, rows in stored.items()}
+    connections = spark.createDataFrame(
+        [], "store_id string, provider string, status string, last_synced_at timestamp, domain string, ad_account_id string")
+    bundle = reports.dashboard_bundle(periods, t["shops"], connections, t["shop_settings"], t["shop_orders"],
+                                      t["order_lines"], t["ad_days"], t["adjustments"])
+    assert sorted((r["part"], r["order_id"] or "") for r in bundle.collect()) == [
+        ("adjustments", ""), ("header", ""), ("header", ""), ("order", "a"), ("order", "b")]
+    found = {(r["request_id"], r["part"], r["order_id"]) for r in reports.request_documents(bundle).collect()}
+    assert found == {(1, "header", None), (1, "order", "a"), (1, "order", "b"), (1, "adjustments", None),
+                     (2, "header", None), (2, "order", "b"), (2, "adjustments", None)}
+
+
 def test_purge_of_a_shop_an_order_and_a_product(spark):
     rows = {
         "profiles": [dict(user_id="u", account_id="a")],
