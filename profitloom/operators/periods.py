@@ -80,10 +80,10 @@ def resolve_periods(requests: DataFrame, user_stores: DataFrame) -> DataFrame:
     )
 
 
-def date_spine(periods: DataFrame, from_col: str = "date_from", to_col: str = "date_to") -> DataFrame:
-    """One row per request and day of its range (day_no from 1).  A range whose
+def date_spine(periods: DataFrame, from_col: str = "date_from", to_col: str = "date_to", carry=()) -> DataFrame:
+    """One row per request and day of its range (day_no from 1), with the columns named in ``carry``.  A range whose
     end precedes its start yields its first day only."""
     days = F.sequence(F.col(from_col), F.greatest(F.col(from_col), F.col(to_col)))
-    return periods.select("request_id", "store_id", F.posexplode(days).alias("_pos", "date")).select(
-        "request_id", "store_id", "date", (F.col("_pos") + 1).cast("int").alias("day_no")
+    return periods.select("request_id", "store_id", *carry, F.posexplode(days).alias("_pos", "date")).select(
+        "request_id", "store_id", *carry, "date", (F.col("_pos") + 1).cast("int").alias("day_no")
     )

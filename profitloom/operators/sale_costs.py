@@ -16,7 +16,8 @@ from profitloom.operators.actions import edited_cost, parsed_actions
 
 def cost_spans(edits: DataFrame, keys: list[str], unit: str, start: str, end: str) -> DataFrame:
     """Spans in which each of the ``edits`` is the latest for its ``keys``, one row per calendar ``unit``
-    ('day' or 'month') between the dates ``start`` and ``end`` that it touches."""
+    ('day' or 'month') between the dates ``start`` and ``end`` that it touches.  There are far more of them than Spark
+    expects from the edits, so the hint keeps it from sending them to every executor."""
     following = F.lead("at").over(Window.partitionBy(*keys).orderBy("at", "action_id"))
     first, last = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp") + F.expr("interval 1 day")
     spans = edits.withColumn("_to", F.coalesce(following, last)).filter(
@@ -24,7 +25,7 @@ def cost_spans(edits: DataFrame, keys: list[str], unit: str, start: str, end: st
     units = F.sequence(
         F.date_trunc(unit, F.greatest("at", first)), F.date_trunc(unit, F.least("_to", last)), F.expr(f"interval 1 {unit}"))
     return spans.select(*keys, F.col("at").alias("_from"), "_to", F.struct("at", "action_id", "cost").alias("_edit"),
-                        F.explode(units).alias("_unit"))
+                        F.explode(units).alias("_unit")).hint("merge")
 
 
 def _latest(sales: DataFrame, spans: DataFrame, keys: list[str], unit: str, name: str) -> DataFrame:

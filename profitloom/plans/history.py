@@ -57,7 +57,7 @@ def monthly_ad_spend(spark: SparkSession, root: str, start: str = HISTORY_START,
         F.sum("purchases").cast("bigint").alias("purchases"),
         F.count(F.lit(1)).alias("ad_days"),
     )
-    grid = ledger.shop_months(t.shops, start, end)
+    grid = ledger.shop_months(t.shops.select("store_id"), start, end)
     z = F.lit(0).cast("bigint")
     return grid.join(a, ["store_id", "month"], "left").select(
         "store_id",
@@ -74,7 +74,7 @@ def monthly_adjustments(spark: SparkSession, root: str, start: str = HISTORY_STA
     a = t.adjustments.withColumn("month", F.trunc("date", "month")).groupBy("store_id", "month").agg(
         F.sum("amount").cast("decimal(22,2)").alias("extras"), F.count(F.lit(1)).alias("n_adjustments")
     )
-    grid = ledger.shop_months(t.shops, start, end)
+    grid = ledger.shop_months(t.shops.select("store_id"), start, end)
     return grid.join(a, ["store_id", "month"], "left").select(
         "store_id",
         "month",

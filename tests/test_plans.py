@@ -72,3 +72,21 @@ def test_no_unpartitioned_windows(plans):
     found = {name for name, plan in plans.items() if _unpartitioned_window(plan)}
     assert BOUNDED_GLOBAL_WINDOW <= found  # the check does see the known bounded window
     assert not found - BOUNDED_GLOBAL_WINDOW
+
+
+def _sent_calendar(plan: str) -> bool:
+    """Whether ranges of days are expanded below a broadcast: then every executor, and Spark's driver, gets all the days."""
+    depth = None
+    for line in plan.splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and indent <= depth:
+            depth = None
+        if depth is None and "BroadcastExchange" in line:
+            depth = indent
+        if depth is not None and "Generate" in line and ("explode(sequence(" in line or "UnsafeArrayData" in line):
+            return True
+    return False
+
+
+def test_no_expanded_calendar_is_broadcast(plans):
+    assert not {name for name, plan in plans.items() if _sent_calendar(plan)}
