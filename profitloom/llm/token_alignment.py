@@ -104,15 +104,18 @@ class TokenAligner:
         a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
             return None
-        a_ends = dict(zip(accumulate(map(len, a_bytes)), count(1)))
         b_ends = dict(zip(accumulate(map(len, b_bytes)), count(1)))
-        groups, links, from_a, from_b = [], [], 0, 0
         a_text, b_text = list(map(str, a)), list(map(str, b))
-        for end in sorted(a_ends.keys() & b_ends.keys()):
-            to_a, to_b = a_ends[end], b_ends[end]
-            groups.append(f"{','.join(a_text[from_a:to_a])}|{','.join(b_text[from_b:to_b])}")
-            links.append(a[to_a - 1] << B_BITS | b[to_b - 1])  # no token is empty: only the last two of a group end here
-            from_a, from_b = to_a, to_b
+        groups, links, from_a, from_b = [], [], 0, 0
+        for to_a, end in enumerate(accumulate(map(len, a_bytes)), 1):
+            if end in b_ends:
+                to_b = b_ends[end]
+                if to_a - from_a == 1 == to_b - from_b:  # most groups: nothing to join
+                    groups.append(f"{a_text[from_a]}|{b_text[from_b]}")
+                else:
+                    groups.append(f"{','.join(a_text[from_a:to_a])}|{','.join(b_text[from_b:to_b])}")
+                links.append(a[to_a - 1] << B_BITS | b[to_b - 1])  # no token is empty: only the last two of a group end here
+                from_a, from_b = to_a, to_b
         return ";".join(groups), len(a), len(b), array("q", links).tobytes()
 
 
