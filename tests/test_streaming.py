@@ -256,3 +256,29 @@ def test_order_stream_writes_only_touched_parts(spark, tmp_path):
     land(spark, landing, [[page(2, "orders", one_order, "2026-06-03T00:00:00Z")]])
     store = orders.stream_order_upserts(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), initial, parts=16)
     assert max(r["line_id"] for r in store.read("order_lines", 2).collect()) == 300
+
+
+def test_order_stream_writes_changed_orders_only(spark, tmp_path, monkeypatch):
+    """Also after parts have been written whole again, and with lines of an order that is replaced twice."""
+    from profitloom.streaming import orders, snapshots
+
+    monkeypatch.setattr(snapshots, "MERGE_AFTER", 2)
+    stored = [dict(order_id=f"o{i}", store_id="s1", total=D(1), fetched_at=ts("2026-01-01T00:00:00Z")) for i in range(50)]
+    initial = {"products": table(spark, "products", []), "variants": table(spark, "variants", []),
+               "shop_orders": table(spark, "shop_orders", stored),
+               "order_lines": table(spark, "order_lines", [dict(line_id=i, order_id=f"o{i}", quantity=1) for i in range(50)])}
+    landing = str(tmp_path / "landing")
+    want = {f"o{i}": (D(1), 1) for i in range(50)}
+    batches = (["o1", "o2"], ["o1", "new"], ["o2"])
+    for n, changed in enumerate(batches, 1):
+        body = {"orders": [{"id": o, "created_at": "2026-06-01T10:00:00Z", "total_price": str(10 * n), "payment_gateway_names": [],
+                            "line_items": [{"title": "t", "quantity": n, "price": "1"}]} for o in changed]}
+        land(spark, landing, [[page(n, "orders", body, f"2026-06-0{n}T00:00:00Z")]])
+        want |= {o: (D(10 * n), n) for o in changed}
+    store = orders.stream_order_upserts(spark, landing, str(tmp_path / "state"), str(tmp_path / "ckpt"), initial, parts=1)
+    assert [spark.read.parquet(store.path("shop_orders", n)).count() for n in (1, 2, 3)] == [2, 2, 1]
+    assert store.written("shop_orders_whole") == store.written("order_lines_whole") == [2]
+    assert {r["order_id"]: r["total"] for r in orders.current_orders(store).collect()} == {o: t for o, (t, _) in want.items()}
+    lines = store.read("order_lines", 3).collect()
+    assert sorted((r["order_id"], r["quantity"]) for r in lines) == sorted((o, q) for o, (_, q) in want.items())
+    assert len({r["line_id"] for r in lines}) == len(lines)
