@@ -282,3 +282,41 @@ def test_order_stream_writes_changed_orders_only(spark, tmp_path, monkeypatch):
     lines = store.read("order_lines", 3).collect()
     assert sorted((r["order_id"], r["quantity"]) for r in lines) == sorted((o, q) for o, (_, q) in want.items())
     assert len({r["line_id"] for r in lines}) == len(lines)
+
+
+def test_streams_broadcast_no_stored_days_or_orders(spark, tmp_path):
+    """Small files may hold more shop-days and order ids than Spark's driver has room for; of them, only the dates are broadcast."""
+    from profitloom.operators.settings import effective_settings
+    from profitloom.streaming import ads, ledger, orders
+    from profitloom.streaming.snapshots import SnapshotStore
+
+    def stored(name, frame):
+        frame.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    def sent(frame):
+        """Columns of each broadcast in the plan."""
+        found, nodes = [], [frame._jdf.queryExecution().sparkPlan()]
+        while nodes:
+            node = nodes.pop()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+            if node.nodeName() == "BroadcastHashJoin":
+                built = node.right() if node.buildSide().toString() == "BuildRight" else node.left()
+                found.append({built.output().apply(i).name() for i in range(built.output().size())})
+        return found
+
+    touched = stored("touched", spark.createDataFrame([("s1", day("2026-06-01"))], "store_id string, date date"))
+    t = {n: stored(n, table(spark, n, [])) for n in ("shops", "shop_settings", "shop_orders", "order_lines", "ad_days", "adjustments")}
+    fresh = ledger.recompute_days(touched, t["shops"], effective_settings(t["shops"], t["shop_settings"]), t["shop_orders"],
+                                  t["order_lines"], t["ad_days"], t["adjustments"], "2026-06-01", "2026-06-30")
+    assert {"date"} in sent(fresh) and not [c for c in sent(fresh) if {"store_id", "date"} <= c or "order_id" in c]
+
+    days = stored("days", ads.ad_start(spark, t["ad_days"])["ad_days"])
+    reports = stored("reports", spark.createDataFrame(
+        [], f"store_id string, date date, sync_id bigint, published_at timestamp, spend decimal(12,2), rank {ads.RANK}"))
+    assert not sent(ads.apply_calls(days, reports))
+
+    store = SnapshotStore(spark, str(tmp_path / "state"), orders.order_parts(1), replaced=orders.REPLACED)
+    for version in (0, 1):
+        store.write({"shop_orders": table(spark, "shop_orders", [dict(order_id="o", store_id="s1", total=D(version))])}, version)
+    assert not sent(store.read("shop_orders", 1)) and [r["total"] for r in store.read("shop_orders", 1).collect()] == [D(1)]
